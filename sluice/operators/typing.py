@@ -49,9 +49,9 @@ def cast_text(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return text.try_cast(dtype)
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
     if isinstance(dtype, T.TimestampType):
         return api_time(text)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+        return text.try_cast(T.TimestampNTZType())
     return text

@@ -13,7 +13,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sluice.operators.tsv_records import parse_files, value_of
+from sluice.operators.typing import cast_text
 from sluice.functions.paths import extract_from_path, folder_day, folder_parts, in_zone
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
@@ -70,3 +73,11 @@ def day_folder_files(files: DataFrame, zone: str = "") -> DataFrame:
 def nonempty(files: DataFrame) -> DataFrame:
     """Skip zero-byte files; newline-only and header-only files are kept."""
     return files.where(F.col("length") > 0)
+
+
+def typed_records(files: DataFrame, columns: list[tuple[str, T.DataType]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data records of landed files as typed columns, taken by header name
+    whatever each file's column order. Records whose field count differs
+    from their file's header are left out; empty fields are null."""
+    records = parse_files(files, keep=keep).where(F.col("n_fields") == F.col("n_expected"))
+    return records.select(*keep, *[cast_text(value_of(name), dtype).alias(name) for name, dtype in columns])
