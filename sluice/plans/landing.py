@@ -336,3 +336,65 @@ def read_refined_range(
     return reduce(DataFrame.unionByName, parts)
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating
+# what the queries above return; tests compare the queries with it.
+
+LANDED_EXTRACTS_SQL = r"""
+SELECT DISTINCT regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract FROM landing_files WHERE length > 0 AND regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) <> ''
+"""
+
+LANDING_MANIFEST_SQL = r"""
+SELECT path, length, nullif(regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1), '') AS extract, try_strptime(regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4), '%Y-%m-%d')::DATE AS day, modificationTime AS modified FROM landing_files
+"""
+
+RUN_DAY_FILES_SQL = r"""
+SELECT path, regexp_extract(path, '^lake/landing/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract, length FROM landing_files WHERE regexp_matches(path, '^lake/landing/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$') AND regexp_extract(path, '^lake/landing/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || regexp_extract(path, '^lake/landing/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || regexp_extract(path, '^lake/landing/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4) = '20240619'
+"""
+
+NONEMPTY_FILES_SQL = r"""
+SELECT path, length FROM landing_files WHERE length > 0
+"""
+
+WRITE_DAY_PATHS_SQL = r"""
+SELECT path, strftime(timezone('UTC', modificationTime), '%Y/%m/%d/') AS day_path FROM landing_files
+"""
+
+AMSTERDAM_WRITE_DAY_PARTS_SQL = r"""
+SELECT path, strftime(timezone('Europe/Amsterdam', modificationTime), '%Y') AS year, strftime(timezone('Europe/Amsterdam', modificationTime), '%m') AS month, strftime(timezone('Europe/Amsterdam', modificationTime), '%d') AS day FROM landing_files
+"""
+
+REFINED_PARTITION_PATHS_SQL = r"""
+SELECT path, regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) || '/year=' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || '/month=' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || '/day=' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4) || '/' AS refined_path FROM landing_files
+"""
+
+FILE_EXTRACTS_SQL = r"""
+SELECT path, regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract FROM landing_files
+"""
+
+WRITE_STAMPS_SQL = r"""
+SELECT path, strftime(timezone('UTC', modificationTime), '%H:%M:%S %d-%m-%Y') AS stamp FROM landing_files
+"""
+
+LATE_FILES_SQL = r"""
+SELECT path, extract, path_day, written_day, (written_day - path_day)::INT AS days_late FROM (SELECT path, regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract,
+    strptime(regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4), '%Y-%m-%d')::DATE AS path_day,
+    timezone('UTC', modificationTime)::DATE AS written_day FROM landing_files WHERE regexp_matches(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$')) late WHERE written_day > path_day
+"""
+
+LATEST_FILE_PER_DAY_SQL = r"""
+SELECT extract, day, arg_max(path, (modificationTime, path)) AS path, max(modificationTime) AS modificationTime FROM (
+    SELECT path, modificationTime, regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract,
+    strptime(regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4), '%Y-%m-%d')::DATE AS day
+    FROM landing_files WHERE regexp_matches(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$')) GROUP BY extract, day
+"""
+
+LANDING_INVENTORY_SQL = r"""
+SELECT extract, day, count(*) AS files, sum(length) AS bytes, count(*) FILTER (WHERE length = 0) AS zero_byte,
+    count(*) FILTER (WHERE length > 0 AND regexp_matches(txt, '^[ \t\r\n]*$')) AS blank,
+    count(*) FILTER (WHERE length > 0 AND len(list_filter(string_split(txt, chr(10)), lambda l: NOT regexp_matches(l, '^[ \t\r]*$'))) = 1) AS header_only
+    FROM (SELECT length, decode(content) AS txt, regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 1) AS extract,
+    strptime(regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 2) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 3) || '-' || regexp_extract(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$', 4), '%Y-%m-%d')::DATE AS day
+    FROM landing_files WHERE regexp_matches(path, '(?:^|/)([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$')) GROUP BY extract, day
+"""

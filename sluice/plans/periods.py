@@ -175,3 +175,77 @@ def drop_attributes_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_attributes(read_table(spark, tables_dir, "crm_accounts"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating
+# what the queries above return; tests compare the queries with it.
+
+ALL_TASKS_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks
+"""
+
+DELETED_TASKS_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE IsDeleted
+"""
+
+TASKS_CHANGED_YESTERDAY_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00'
+"""
+
+TASKS_CHANGED_FROM_TODAY_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00'
+"""
+
+TASKS_CHANGED_LAST_2_DAYS_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00'
+"""
+
+TASKS_CHANGED_BEFORE_THIS_WEEK_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00'
+"""
+
+TASKS_CHANGED_FROM_THIS_WEEK_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00'
+"""
+
+TASKS_CHANGED_BEFORE_THIS_MONTH_SQL = r"""
+SELECT Id, IsDeleted, LastModifiedDate FROM crm_tasks WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00'
+"""
+
+ORDERS_CLOSING_FROM_THIS_MONTH_SQL = r"""
+SELECT Id, CloseDate, LastModifiedDate FROM crm_orders WHERE CloseDate >= DATE '2024-06-01'
+"""
+
+ORDERS_CHANGED_TODAY_SQL = r"""
+SELECT Id, LastModifiedDate, CloseDate FROM crm_orders WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00'
+"""
+
+CONTACTS_CREATED_YESTERDAY_SQL = r"""
+SELECT Id, CreatedDate, LastModifiedDate FROM crm_contacts WHERE CreatedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND CreatedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00'
+"""
+
+COMPLETED_OR_HIGH_TASKS_YESTERDAY_SQL = r"""
+SELECT Id, Status, Priority, LastModifiedDate FROM crm_tasks WHERE (Status = 'Completed' OR Priority = 'High') AND LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00'
+"""
+
+ACCOUNTS_WITHOUT_ATTRIBUTES_SQL = r"""
+SELECT * EXCLUDE (attributes) FROM crm_accounts
+"""
+
+CATALOG_ROW_COUNTS_SQL = r"""
+SELECT 'query_survey_task' AS name, 'crm_tasks' AS source, count(*) AS row_count FROM crm_tasks
+  UNION ALL SELECT 'query_survey_answer', 'crm_answers', count(*) FROM crm_answers
+  UNION ALL SELECT 'query_user', 'crm_users', count(*) FROM crm_users
+  UNION ALL SELECT 'query_contact', 'crm_contacts', count(*) FROM crm_contacts
+  UNION ALL SELECT 'query_account', 'crm_accounts', count(*) FROM crm_accounts
+  UNION ALL SELECT 'query_order', 'crm_orders', count(*) FROM crm_orders
+"""
+
+DELETED_RUN_ENTRIES_SQL = r"""
+SELECT 'query_survey_task_DELETED' AS extract, true AS included, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_tasks
+  UNION ALL SELECT 'query_survey_answer_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_answers
+  UNION ALL SELECT 'query_user_DELETED', false, NULL FROM (SELECT 1)
+  UNION ALL SELECT 'query_contact_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_contacts
+  UNION ALL SELECT 'query_account_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_accounts
+  UNION ALL SELECT 'query_order_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_orders
+"""

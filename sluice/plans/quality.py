@@ -129,3 +129,18 @@ def daily_change_volume(
         "day",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("created", "modified", "deleted")],
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating
+# what the queries above return; tests compare the queries with it.
+
+BROKEN_TASK_RULES_SQL = r"""
+SELECT Id, rule FROM (
+    SELECT Id, 'bad_id' AS rule FROM crm_tasks WHERE NOT regexp_matches(Id, '^[A-Za-z0-9]{18}$')
+    UNION ALL SELECT Id, 'modified_before_created' FROM crm_tasks WHERE LastModifiedDate < CreatedDate
+    UNION ALL SELECT Id, 'stamp_before_modified' FROM crm_tasks WHERE SystemModstamp < LastModifiedDate
+    UNION ALL SELECT Id, 'future' FROM crm_tasks WHERE LastModifiedDate > TIMESTAMPTZ '2024-06-19 12:00:00+00'
+    UNION ALL SELECT Id, 'unknown_owner' FROM crm_tasks t WHERE NOT EXISTS (SELECT 1 FROM crm_users u WHERE u.Id = t.OwnerId)
+    UNION ALL SELECT Id, 'unknown_who' FROM crm_tasks t WHERE WhoId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM crm_contacts c WHERE c.Id = t.WhoId)
+    UNION ALL SELECT Id, 'unknown_what' FROM crm_tasks t WHERE WhatId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM crm_accounts a WHERE a.Id = t.WhatId))
+"""

@@ -280,3 +280,128 @@ def paged_extract(spark: SparkSession, tables_dir: str, landing_root: str | None
             report.append((r["run"],) + row)
     schema = "run string, extract string, status string, row_count bigint, path string, finished_at string, seconds double, error string"
     return spark.createDataFrame(report, schema)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating
+# what the queries above return; tests compare the queries with it.
+
+CONTACT_RECORDS_SQL = r"""
+SELECT locator, r.Id, r.IsDeleted, try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS LastModifiedDate, try_strptime(r.CreatedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS CreatedDate,
+    r.FirstName, r.LastName, r.Email, r.MailingPostalCode FROM (
+    SELECT locator, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR","FirstName":"VARCHAR","LastName":"VARCHAR","Email":"VARCHAR","MailingPostalCode":"VARCHAR"}]')) AS r
+    FROM result_pages WHERE starts_with(extract, 'query_contact'))
+"""
+
+RUN_RECORDS_DEDUPED_SQL = r"""
+SELECT run, r.Id AS Id, max(try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z'])) AS LastModifiedDate FROM (
+    SELECT regexp_extract(locator, '/data/query/([^-/]*)', 1) AS run, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS r FROM result_pages) GROUP BY run, r.Id
+"""
+
+CURRENT_SNAPSHOT_SQL = r"""
+WITH recs AS (SELECT regexp_replace(regexp_replace(extract, '^query_', ''), '_(FULL|DELETED|YESTERDAY|TODAY|LAST_N_DAYS|THIS_WEEK|LAST_WEEK|THIS_MONTH|LAST_MONTH)$', '') AS object,
+      run_at, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS r FROM result_pages),
+    v AS (SELECT object, r.Id AS Id, try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS LastModifiedDate, run_at, r.IsDeleted AS IsDeleted FROM recs WHERE object IN ('contact', 'account', 'survey_answer')),
+    best AS (SELECT object, Id, arg_max(struct_pack(LastModifiedDate := LastModifiedDate, run_at := run_at, IsDeleted := IsDeleted), struct_pack(a := LastModifiedDate, b := run_at, c := IsDeleted)) AS b FROM v GROUP BY object, Id)
+    SELECT object, Id, b.LastModifiedDate AS LastModifiedDate, b.run_at AS run_at FROM best WHERE NOT coalesce(b.IsDeleted, false)
+"""
+
+VERSION_HISTORY_SQL = r"""
+WITH recs AS (SELECT regexp_replace(regexp_replace(extract, '^query_', ''), '_(FULL|DELETED|YESTERDAY|TODAY|LAST_N_DAYS|THIS_WEEK|LAST_WEEK|THIS_MONTH|LAST_MONTH)$', '') AS object,
+      unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS r FROM result_pages),
+    v AS (SELECT object, r.Id AS Id, try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS lmd, bool_or(coalesce(r.IsDeleted, false)) AS IsDeleted FROM recs
+          WHERE object IN ('contact', 'account', 'survey_answer') AND try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NOT NULL GROUP BY ALL)
+    SELECT object, Id, lmd AS valid_from, lead(lmd) OVER w AS valid_to, lead(lmd) OVER w IS NULL AS is_current, IsDeleted
+    FROM v WINDOW w AS (PARTITION BY object, Id ORDER BY lmd)
+"""
+
+CONTACTS_UPSERTED_SQL = r"""
+WITH inc AS (SELECT unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","FirstName":"VARCHAR","LastName":"VARCHAR","Email":"VARCHAR"}]')) AS r, run_at
+      FROM result_pages WHERE starts_with(extract, 'query_contact')),
+    v AS (SELECT r.Id AS Id, arg_max(struct_pack(LastName := r.LastName, FirstName := r.FirstName, Email := r.Email, IsDeleted := r.IsDeleted, LastModifiedDate := try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z'])),
+          struct_pack(a := try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']), b := run_at, c := r.LastName, d := r.FirstName, e := r.Email, f := r.IsDeleted)) AS n FROM inc GROUP BY r.Id)
+    SELECT coalesce(s.Id, v.Id) AS Id,
+      CASE WHEN t THEN v.n.LastName ELSE s.LastName END AS LastName, CASE WHEN t THEN v.n.FirstName ELSE s.FirstName END AS FirstName,
+      CASE WHEN t THEN v.n.Email ELSE s.Email END AS Email, CASE WHEN t THEN v.n.IsDeleted ELSE s.IsDeleted END AS IsDeleted,
+      CASE WHEN t THEN v.n.LastModifiedDate ELSE s.LastModifiedDate END AS LastModifiedDate, CASE WHEN t THEN 'increment' ELSE 'snapshot' END AS source
+    FROM crm_contacts s FULL JOIN v ON s.Id = v.Id,
+    LATERAL (SELECT v.Id IS NOT NULL AND (s.Id IS NULL OR v.n.LastModifiedDate > s.LastModifiedDate) AS t)
+"""
+
+RECORDS_AFTER_DELETIONS_SQL = r"""
+WITH rep AS (SELECT DISTINCT regexp_replace(regexp_replace(extract, '^query_', ''), '_DELETED$', '') AS object, r.Id AS Id FROM (
+      SELECT extract, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS r FROM result_pages WHERE regexp_matches(extract, '^query_.*_DELETED$')) WHERE r.IsDeleted)
+    SELECT 'contact' AS object, Id FROM crm_contacts WHERE NOT coalesce(IsDeleted, false) AND Id NOT IN (SELECT Id FROM rep WHERE object = 'contact')
+    UNION ALL SELECT 'account', Id FROM crm_accounts WHERE NOT coalesce(IsDeleted, false) AND Id NOT IN (SELECT Id FROM rep WHERE object = 'account')
+    UNION ALL SELECT 'survey_answer', Id FROM crm_answers WHERE NOT coalesce(IsDeleted, false) AND Id NOT IN (SELECT Id FROM rep WHERE object = 'survey_answer')
+"""
+
+CHAIN_ORDER_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT locator, bool_or(done) AS done, min(nextRecordsUrl) AS nxt, count(*) AS copies,
+         min(extract) AS extract, min(run_at) AS run_at, min(totalSize) AS totalSize
+  FROM result_pages GROUP BY locator),
+walk(run, locator, position, visited) AS (
+  SELECT locator, locator, 0, [locator] FROM nodes WHERE regexp_extract(locator, '[^/]*$') NOT LIKE '%-%'
+  UNION ALL
+  SELECT w.run, n.locator, w.position + 1, list_append(w.visited, n.locator)
+  FROM walk w JOIN nodes c ON c.locator = w.locator JOIN nodes n ON n.locator = c.nxt
+  WHERE NOT c.done AND NOT list_contains(w.visited, n.locator))
+SELECT run, locator, min(position)::INT AS position FROM walk GROUP BY run, locator
+"""
+
+CHAIN_AUDIT_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT locator, bool_or(done) AS done, min(nextRecordsUrl) AS nxt, count(*) AS copies,
+         min(extract) AS extract, min(run_at) AS run_at, min(totalSize) AS totalSize
+  FROM result_pages GROUP BY locator),
+walk(run, locator, position, visited) AS (
+  SELECT locator, locator, 0, [locator] FROM nodes WHERE regexp_extract(locator, '[^/]*$') NOT LIKE '%-%'
+  UNION ALL
+  SELECT w.run, n.locator, w.position + 1, list_append(w.visited, n.locator)
+  FROM walk w JOIN nodes c ON c.locator = w.locator JOIN nodes n ON n.locator = c.nxt
+  WHERE NOT c.done AND NOT list_contains(w.visited, n.locator))
+, reached AS (SELECT run, locator, min(position) AS position FROM walk GROUP BY run, locator),
+    per AS (SELECT r.run, count(*) AS pages, sum(n.copies - 1) AS duplicate_exports, arg_max(n.done, r.position) AS last_done,
+            arg_max(n.nxt, r.position) AS last_next, arg_max(nn.locator, r.position) AS last_next_exists
+            FROM reached r JOIN nodes n USING (locator) LEFT JOIN nodes nn ON nn.locator = n.nxt GROUP BY r.run)
+    SELECT per.run, s.extract, s.run_at, pages, duplicate_exports,
+      CASE WHEN last_done THEN 'complete' WHEN last_next_exists IS NOT NULL THEN 'loop' ELSE 'missing_page' END AS status
+    FROM per JOIN nodes s ON s.locator = per.run
+"""
+
+TOTAL_SIZE_RECONCILED_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT locator, bool_or(done) AS done, min(nextRecordsUrl) AS nxt, count(*) AS copies,
+         min(extract) AS extract, min(run_at) AS run_at, min(totalSize) AS totalSize
+  FROM result_pages GROUP BY locator),
+walk(run, locator, position, visited) AS (
+  SELECT locator, locator, 0, [locator] FROM nodes WHERE regexp_extract(locator, '[^/]*$') NOT LIKE '%-%'
+  UNION ALL
+  SELECT w.run, n.locator, w.position + 1, list_append(w.visited, n.locator)
+  FROM walk w JOIN nodes c ON c.locator = w.locator JOIN nodes n ON n.locator = c.nxt
+  WHERE NOT c.done AND NOT list_contains(w.visited, n.locator))
+, reached AS (SELECT DISTINCT run, locator FROM walk),
+    pg AS (SELECT p.* FROM (SELECT *, row_number() OVER (PARTITION BY locator) AS k FROM result_pages) p WHERE k = 1),
+    recs AS (SELECT r.run, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS rec FROM reached r JOIN pg USING (locator)),
+    agg AS (SELECT run, count(*) AS received, count(DISTINCT rec.Id) AS distinct_ids FROM recs GROUP BY run)
+    SELECT n.locator AS run, n.extract, n.totalSize AS reported, coalesce(received, 0) AS received, coalesce(distinct_ids, 0) AS distinct_ids,
+      coalesce(received, 0) - n.totalSize AS difference
+    FROM nodes n JOIN (SELECT DISTINCT run FROM walk) w ON w.run = n.locator LEFT JOIN agg ON agg.run = n.locator
+"""
+
+CHAINED_RECORDS_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT locator, bool_or(done) AS done, min(nextRecordsUrl) AS nxt, count(*) AS copies,
+         min(extract) AS extract, min(run_at) AS run_at, min(totalSize) AS totalSize
+  FROM result_pages GROUP BY locator),
+walk(run, locator, position, visited) AS (
+  SELECT locator, locator, 0, [locator] FROM nodes WHERE regexp_extract(locator, '[^/]*$') NOT LIKE '%-%'
+  UNION ALL
+  SELECT w.run, n.locator, w.position + 1, list_append(w.visited, n.locator)
+  FROM walk w JOIN nodes c ON c.locator = w.locator JOIN nodes n ON n.locator = c.nxt
+  WHERE NOT c.done AND NOT list_contains(w.visited, n.locator))
+, reached AS (SELECT run, locator, min(position) AS position FROM walk GROUP BY run, locator),
+    pg AS (SELECT p.* FROM (SELECT *, row_number() OVER (PARTITION BY locator) AS k FROM result_pages) p WHERE k = 1),
+    recs AS (SELECT r.run, r.position, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS rec FROM reached r JOIN pg USING (locator))
+    SELECT run, position::INT AS position, rec.Id AS Id, rec.IsDeleted AS IsDeleted, try_strptime(rec.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS LastModifiedDate, try_strptime(rec.CreatedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS CreatedDate FROM recs
+"""
