@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,13 @@ def _strip_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path)
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """A listed file's path relative to ``root`` (scheme and host ignored)."""
+    prefix = _strip_scheme(root.rstrip("/")) + "/"
+    rel = F.regexp_replace(path, _SCHEME, "")
+    return F.when(F.startswith(rel, F.lit(prefix)), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
+
+
 def list_landing(spark: SparkSession, root: str, pattern: str | None = None, with_content: bool = True) -> DataFrame:
     """List files below ``root`` at any depth, with paths relative to it.
 
@@ -42,10 +49,7 @@ def list_landing(spark: SparkSession, root: str, pattern: str | None = None, wit
     else:
         location = f"{root}/{pattern.lstrip('/')}"
     files = reader.load(location)
-    prefix = _strip_scheme(root) + "/"
-    rel = F.regexp_replace(F.col("path"), _SCHEME, "")
-    rel = F.when(F.startswith(rel, F.lit(prefix)), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
-    cols = [rel.alias("path"), "modificationTime", "length"]
+    cols = [relative_path(F.col("path"), root).alias("path"), "modificationTime", "length"]
     if with_content:
         cols.append("content")
     return files.select(*cols)
