@@ -23,7 +23,7 @@ from sluice.functions.paths import (
     partition_path_of,
     zoned_day_parts as zoned_parts_expr,
 )
-from sluice.operators.tsv_records import parse_files, value_of, header_of
+from sluice.operators.tsv_records import clean_values, header_of, parse_files, value_of
 from sluice.operators.typing import declared_types
 from sluice.plans import REPORT_AS_OF
 from sluice.plans.refine import GROUP_REPORT_SCHEMA, read_refined, refine_day as refine_day_job, refine_files
@@ -208,7 +208,7 @@ def type_inference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     row per extract, column and task rather than one per value."""
     files = nonempty(landing_table(spark, tables_dir)).select("path", "content", extract_from_path(F.col("path")).alias("extract"))
     records = parse_files(files, keep=("extract",)).where(F.col("n_fields") == F.col("n_expected"))
-    cells = records.select("extract", F.explode(F.arrays_zip(F.col("header").alias("column"), F.col("values").alias("value"))).alias("c"))
+    cells = records.select("extract", F.explode(F.arrays_zip(F.col("header").alias("column"), clean_values(F.col("values")).alias("value"))).alias("c"))
     cells = cells.select("extract", F.col("c.column").alias("column"), F.col("c.value").alias("value"))
     v = F.col("value")
     filled = v.isNotNull() & (v != "")

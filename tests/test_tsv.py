@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.tsv_records import parse_files
+from sluice.operators.tsv_records import clean_values, parse_files
 from sluice.sinks.tsv import drop_attributes, read_tsv, tsv_schema, write_tsv
 from sluice.sources.landing import list_landing, typed_records
 from sluice.sources.tables import read_table
@@ -84,7 +84,7 @@ def _brute_force(text: str):
 
 def test_parsing_matches_csv_module_on_landed_files(spark, data_root):
     files = read_table(spark, f"{data_root}/sf0.1", "landing_files").where("length > 0")
-    parsed = parse_files(files).select("path", "record_number", "values").collect()
+    parsed = parse_files(files).select("path", "record_number", clean_values(F.col("values")).alias("values")).collect()
     got = {(r["path"], r["record_number"]): [v or "" for v in r["values"]] for r in parsed}
     want = {}
     for row in files.select("path", "content").collect():
