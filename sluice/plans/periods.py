@@ -249,3 +249,59 @@ SELECT 'query_survey_task_DELETED' AS extract, true AS included, count(*) FILTER
   UNION ALL SELECT 'query_account_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_accounts
   UNION ALL SELECT 'query_order_DELETED', true, count(*) FILTER (WHERE IsDeleted) FROM crm_orders
 """
+
+PERIOD_COUNTS_SQL = r"""
+SELECT 'survey_task' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'DELETED' AS period, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_task' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE false) AS row_count FROM crm_tasks
+UNION ALL SELECT 'survey_answer' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'DELETED' AS period, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_answers
+UNION ALL SELECT 'survey_answer' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE false) AS row_count FROM crm_answers
+UNION ALL SELECT 'user' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_users
+UNION ALL SELECT 'user' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE false) AS row_count FROM crm_users
+UNION ALL SELECT 'contact' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'DELETED' AS period, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_contacts
+UNION ALL SELECT 'contact' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE false) AS row_count FROM crm_contacts
+UNION ALL SELECT 'account' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'DELETED' AS period, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_accounts
+UNION ALL SELECT 'account' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE false) AS row_count FROM crm_accounts
+UNION ALL SELECT 'order' AS object, 'FULL' AS period, count(*) FILTER (WHERE true) AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'DELETED' AS period, count(*) FILTER (WHERE IsDeleted) AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'YESTERDAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'TODAY' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-19 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'LAST_N_DAYS' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00' AND LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'THIS_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'LAST_WEEK' AS period, count(*) FILTER (WHERE LastModifiedDate >= TIMESTAMPTZ '2024-06-17 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'THIS_MONTH' AS period, count(*) FILTER (WHERE LastModifiedDate < TIMESTAMPTZ '2024-06-01 00:00:00+00') AS row_count FROM crm_orders
+UNION ALL SELECT 'order' AS object, 'LAST_MONTH' AS period, count(*) FILTER (WHERE CloseDate >= DATE '2024-06-01') AS row_count FROM crm_orders
+"""

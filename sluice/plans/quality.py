@@ -144,3 +144,36 @@ SELECT Id, rule FROM (
     UNION ALL SELECT Id, 'unknown_who' FROM crm_tasks t WHERE WhoId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM crm_contacts c WHERE c.Id = t.WhoId)
     UNION ALL SELECT Id, 'unknown_what' FROM crm_tasks t WHERE WhatId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM crm_accounts a WHERE a.Id = t.WhatId))
 """
+
+DAILY_VOLUME_SQL = r"""
+SELECT 'survey_task' AS object, d.day,
+  (SELECT count(*) FROM crm_tasks WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_tasks WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_tasks WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND IsDeleted) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+UNION ALL SELECT 'survey_answer' AS object, d.day,
+  (SELECT count(*) FROM crm_answers WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_answers WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_answers WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND IsDeleted) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+UNION ALL SELECT 'user' AS object, d.day,
+  (SELECT count(*) FROM crm_users WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_users WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_users WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND false) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+UNION ALL SELECT 'contact' AS object, d.day,
+  (SELECT count(*) FROM crm_contacts WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_contacts WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_contacts WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND IsDeleted) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+UNION ALL SELECT 'account' AS object, d.day,
+  (SELECT count(*) FROM crm_accounts WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_accounts WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_accounts WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND IsDeleted) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+UNION ALL SELECT 'order' AS object, d.day,
+  (SELECT count(*) FROM crm_orders WHERE timezone('UTC', CreatedDate)::DATE = d.day) AS created,
+  (SELECT count(*) FROM crm_orders WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND LastModifiedDate > CreatedDate) AS modified,
+  (SELECT count(*) FROM crm_orders WHERE timezone('UTC', LastModifiedDate)::DATE = d.day AND IsDeleted) AS deleted
+FROM (SELECT unnest(range(DATE '2024-05-20', DATE '2024-06-19', INTERVAL 1 DAY))::DATE AS day) d
+"""

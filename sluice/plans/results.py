@@ -405,3 +405,29 @@ walk(run, locator, position, visited) AS (
     recs AS (SELECT r.run, r.position, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR"}]')) AS rec FROM reached r JOIN pg USING (locator))
     SELECT run, position::INT AS position, rec.Id AS Id, rec.IsDeleted AS IsDeleted, try_strptime(rec.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS LastModifiedDate, try_strptime(rec.CreatedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS CreatedDate FROM recs
 """
+
+UNIONED_RECORDS_SQL = r"""
+SELECT extract, r.Id AS Id, r.IsDeleted AS IsDeleted, try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS LastModifiedDate, try_strptime(r.CreatedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AS CreatedDate,
+  r.LastName AS LastName, r.FirstName AS FirstName, r.Email AS Email, r.MailingPostalCode AS MailingPostalCode, r.Name AS Name,
+  r.NumberOfEmployees AS NumberOfEmployees, r.Owner::VARCHAR AS Owner, r.TaskId AS TaskId, r.Score AS Score, r.AnswerText AS AnswerText
+FROM (SELECT extract, unnest(json_transform(records, '[{"Id":"VARCHAR","IsDeleted":"BOOLEAN","LastModifiedDate":"VARCHAR","CreatedDate":"VARCHAR","LastName":"VARCHAR","FirstName":"VARCHAR","Email":"VARCHAR","MailingPostalCode":"VARCHAR","Name":"VARCHAR","NumberOfEmployees":"BIGINT","Owner":"JSON","TaskId":"VARCHAR","Score":"DOUBLE","AnswerText":"VARCHAR"}]')) AS r FROM result_pages)
+"""
+
+LATE_FIELDS_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT locator, bool_or(done) AS done, min(nextRecordsUrl) AS nxt, count(*) AS copies,
+         min(extract) AS extract, min(run_at) AS run_at, min(totalSize) AS totalSize
+  FROM result_pages GROUP BY locator),
+walk(run, locator, position, visited) AS (
+  SELECT locator, locator, 0, [locator] FROM nodes WHERE regexp_extract(locator, '[^/]*$') NOT LIKE '%-%'
+  UNION ALL
+  SELECT w.run, n.locator, w.position + 1, list_append(w.visited, n.locator)
+  FROM walk w JOIN nodes c ON c.locator = w.locator JOIN nodes n ON n.locator = c.nxt
+  WHERE NOT c.done AND NOT list_contains(w.visited, n.locator))
+, reached AS (SELECT run, locator, min(position) AS position FROM walk GROUP BY run, locator),
+pg AS (SELECT p.* FROM (SELECT *, row_number() OVER (PARTITION BY locator) AS k FROM result_pages) p WHERE k = 1),
+fields AS (SELECT r.run, r.position, unnest(json_keys(rec)) AS field
+  FROM (SELECT r.run, r.position, unnest(json_transform(pg.records, '["JSON"]')) AS rec FROM reached r JOIN pg USING (locator)) r),
+firsts AS (SELECT run, field, min(position) AS first_position FROM fields GROUP BY run, field)
+SELECT f.run, n.extract, f.field, f.first_position::INT AS first_position FROM firsts f JOIN nodes n ON n.locator = f.run WHERE f.first_position > 0
+"""

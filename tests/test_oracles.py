@@ -44,6 +44,10 @@ CASES = [
     (results.reconcile_total_size, results.TOTAL_SIZE_RECONCILED_SQL),
     (results.scan_result_paged, results.CHAINED_RECORDS_SQL),
     (quality.validate_records, quality.BROKEN_TASK_RULES_SQL),
+    (results.union_pages, results.UNIONED_RECORDS_SQL),
+    (results.schema_drift_report, results.LATE_FIELDS_SQL),
+    (periods.period_counts_matrix, periods.PERIOD_COUNTS_SQL),
+    (quality.daily_change_volume, quality.DAILY_VOLUME_SQL),
 ]
 
 
@@ -52,6 +56,6 @@ def test_matches_reference_sql(spark, tables, query, sql):
     assert_same(query(spark, tables), tables, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[15:37], ids=[q.__name__ for q, _ in CASES[15:37]])
+@pytest.mark.parametrize("query,sql", CASES[15:], ids=[q.__name__ for q, _ in CASES[15:]])
 def test_matches_reference_sql_at_larger_scale(spark, data_root, query, sql):
     assert_same(query(spark, f"{data_root}/sf0.1"), f"{data_root}/sf0.1", sql)
