@@ -7,6 +7,7 @@ record, its version history and deletions, and audit the page chains.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -236,39 +237,62 @@ def scan_result_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_records(reached, list(CORE_FIELDS), keep=("run", "position"))
 
 
-def paged_extract(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+def paged_extract(
+    spark: SparkSession, tables_dir: str, landing_root: str | None = None, parallel_writes: int = 4
+) -> DataFrame:
     """Land every exported run: follow its chain from the first page, union the
     pages' records by field name and land them under the run day's folder.
     A run whose chain ends without a done page is reported failed and lands
-    nothing; runs of one extract and day land side by side in one write."""
+    nothing; runs of one extract and day land side by side in one write.
+
+    The reached pages are materialised once; their field sets are found in
+    one pass, so each (extract, day) write parses every page with the schema
+    of its own field set and the writes run side by side."""
     pages = result_pages(spark, tables_dir)
     walk, nodes = walk_chains(pages)
     status = chain_status(walk, nodes)
-    reached = reached_pages(pages, walk)
-    counts = reached.groupBy("run").agg(F.sum(record_count(F.col("records"))).cast("bigint").alias("rows"))
+    reached = reached_pages(pages, walk).select(
+        "run", "extract", "records", F.concat_ws(",", page_fields(F.col("records"))).alias("_fields")
+    ).checkpoint()
+    counts = reached.groupBy("run").agg(
+        F.sum(record_count(F.col("records"))).cast("bigint").alias("rows"),
+        F.collect_set("_fields").alias("field_sets"),
+    )
     first = pages.dropDuplicates(["locator"]).select(F.col("locator").alias("run"), "extract", "run_at")
     runs = status.join(first, ["run"]).join(counts, ["run"], "left").select(
-        "run", "extract", "status", F.coalesce("rows", F.lit(0)).alias("rows"), utc_date(F.col("run_at")).alias("day")
+        "run", "extract", "status", F.coalesce("rows", F.lit(0)).alias("rows"), "field_sets",
+        utc_date(F.col("run_at")).alias("day"),
     ).collect()
     root = (landing_root or scratch_dir(spark, "landing")).rstrip("/")
-    ok = {r["run"] for r in runs if r["status"] == "complete"}
     groups: dict[tuple, list] = {}
     for r in runs:
-        if r["run"] in ok:
-            groups.setdefault((r["extract"], r["day"]), []).append(r["run"])
-    report = []
-    paths = {}
-    for (extract, day), members in sorted(groups.items()):
+        if r["status"] == "complete":
+            groups.setdefault((r["extract"], r["day"]), []).append(r)
+
+    def land(group: tuple[tuple, list]) -> dict[str, tuple[str, float]]:
+        (extract, day), members = group
         timer = Timer()
         path = f"{root}/{extract}/{day:%Y/%m/%d}/"
-        batch = reached.where(F.col("run").isin(members))
-        records = union_pages_by_fields(batch, keep=())
-        write_tsv(records, path)
-        for run in members:
-            paths[run] = (path, timer.seconds())
+        names = [m["run"] for m in members]
+        sets = sorted({fs for m in members for fs in (m["field_sets"] or [])})
+        branches = []
+        for fs in sets:
+            fields = [f for f in fs.split(",") if f and f != "attributes"]
+            if fields:
+                batch = reached.where(F.col("run").isin(names) & (F.col("_fields") == fs))
+                branches.append(explode_records(batch, fields))
+        if branches:
+            write_tsv(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches), path)
+        return {run: (path, timer.seconds()) for run in names}
+
+    paths: dict[str, tuple[str, float]] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for landed in pool.map(land, sorted(groups.items(), key=lambda g: (g[0][0], g[0][1]))):
+            paths.update(landed)
+    report = []
     for r in sorted(runs, key=lambda x: x["run"]):
         timer = Timer()
-        if r["run"] in ok:
+        if r["run"] in paths:
             path, secs = paths[r["run"]]
             st = "written" if r["rows"] else "empty"
             row = report_row(r["extract"], st, int(r["rows"]), path, timer)
