@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.tsv_records import parse_files, value_of
-from sluice.operators.typing import cast_text
+from sluice.operators.tsv_records import parse_files, select_typed
 from sluice.functions.paths import extract_from_path, folder_day, folder_parts, in_zone
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
@@ -84,4 +83,4 @@ def typed_records(files: DataFrame, columns: list[tuple[str, T.DataType]], keep:
     whatever each file's column order. Records whose field count differs
     from their file's header are left out; empty fields are null."""
     records = parse_files(files, keep=keep).where(F.col("n_fields") == F.col("n_expected"))
-    return records.select(*keep, *[cast_text(value_of(name), dtype).alias(name) for name, dtype in columns])
+    return select_typed(records, [(name, dtype, name) for name, dtype in columns], keep=keep)

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.paths import in_zone
-from sluice.operators.tsv_records import parse_files, value_of
-from sluice.operators.typing import cast_text, object_of_extract
+from sluice.operators.tsv_records import parse_files, select_typed
+from sluice.operators.typing import object_of_extract
 from sluice.sinks.parquet import PARTITION_COLUMNS, read_partitioned
 from sluice.sources.landing import relative_path, with_folders
 
@@ -45,12 +45,11 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def _columns(names: list[str], types: dict[str, T.DataType]) -> list:
-    cols = []
-    for name in names:
-        out = f"{name}_value" if name.lower() in PARTITION_COLUMNS + ("batch",) else name
-        cols.append(cast_text(value_of(name), types.get(name, T.StringType())).alias(out))
-    return cols
+def _specs(names: list[str], types: dict[str, T.DataType]) -> list[tuple[str, T.DataType, str]]:
+    reserved = PARTITION_COLUMNS + ("batch",)
+    return [
+        (name, types.get(name, T.StringType()), f"{name}_value" if name.lower() in reserved else name) for name in names
+    ]
 
 
 def _ordered_union(headers: list[list[str]]) -> list[str]:
@@ -90,10 +89,12 @@ def refine_batch(
         for row in headers:
             extract = row["extract"]
             names = _ordered_union(sorted(row["headers"]))
-            cols = _columns(names, types.get(object_of_extract(extract), {}))
+            specs = _specs(names, types.get(object_of_extract(extract), {}))
+            chosen = good.where(F.col("extract") == extract).select(
+                "*", F.col("day_of_month").alias("day"), F.lit(str(batch_id)).alias("batch")
+            )
             (
-                good.where(F.col("extract") == extract)
-                .select(*cols, "year", "month", F.col("day_of_month").alias("day"), F.lit(str(batch_id)).alias("batch"))
+                select_typed(chosen, specs, keep=("year", "month", "day", "batch"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITION_COLUMNS, "batch")
