@@ -26,7 +26,7 @@ from sluice.functions.paths import (
 from sluice.operators.tsv_records import clean_values, header_of, parse_files, value_of
 from sluice.operators.typing import declared_types
 from sluice.plans import REPORT_AS_OF
-from sluice.plans.refine import GROUP_REPORT_SCHEMA, read_refined, refine_day as refine_day_job, refine_files
+from sluice.plans.refine import GROUP_REPORT_SCHEMA, read_refined, refine_by_day_batches, refine_day as refine_day_job
 from sluice.session import scratch_dir
 from sluice.sources.landing import day_folder_files, nonempty, with_folders
 from sluice.sources.tables import read_table
@@ -270,7 +270,7 @@ def _backfill_groups(spark, tables_dir, refined_root, nonempty_only=False):
     files = day_folder_files(landing_table(spark, tables_dir), LANDING_ZONE)
     if nonempty_only:
         files = nonempty(files)
-    return refine_files(spark, files, refined_root, _refine_types(spark, tables_dir), clash="rename")
+    return refine_by_day_batches(spark, files, refined_root, _refine_types(spark, tables_dir), clash="rename")
 
 
 def refine_backfill(spark: SparkSession, tables_dir: str, refined_root: str | None = None) -> DataFrame:
