@@ -123,3 +123,28 @@ def test_union_by_field_name_fills_missing_fields(spark):
     owners = [r["Owner"] for r in rows if r["Owner"] is not None]
     assert owners == ['{"Name":"x"}']
     assert pages.where(F.col("locator") == "/data/query/D").count() == 1
+
+
+def test_cursor_source_reads_each_run_in_its_own_partition(spark, scratch):
+    from sluice.sources.paged import FolderFetcher, read_paged
+
+    rows = random_chains(11, runs=12)
+    written = set()
+    for r in rows:
+        if r[0] in written:
+            continue
+        written.add(r[0])
+        doc = {"totalSize": r[3], "done": r[4], "nextRecordsUrl": r[5], "records": json.loads(r[6])}
+        with open(f"{scratch}/{FolderFetcher.file_name(r[0])}", "w") as f:
+            json.dump(doc, f)
+    starts = sorted(loc for loc in written if "-" not in loc.rsplit("/", 1)[-1])
+    paged = read_paged(spark, FolderFetcher(scratch), starts)
+    assert paged.rdd.getNumPartitions() == len(starts)
+    got = sorted((r["run"], r["position"], r["Id"]) for r in paged.collect())
+    pages = spark.createDataFrame(rows, SCHEMA)
+    walk, _ = walk_chains(pages)
+    want = sorted(
+        (r["run"], r["position"], r["Id"])
+        for r in explode_records(reached_pages(pages, walk), ["Id"], keep=("run", "position")).collect()
+    )
+    assert got == want
