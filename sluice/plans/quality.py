@@ -1,8 +1,8 @@
 """Checks on object records before they are loaded, and activity monitoring.
 
 ``validate_records`` tests every task against the service's rules in one
-pass over the task table: reference checks are left anti-style outer joins
-on the key, with null references spread over distinct never-matching keys
+pass over the task table: foreign-key checks are left outer joins
+on the key, with null keys spread over distinct never-matching values
 so that the 20-30% of tasks without a contact or account do not all land in
 one shuffle partition. The user table is small and does not grow with the
 data, so Spark's own size check (``autoBroadcastJoinThreshold``, and AQE at

@@ -17,6 +17,7 @@ def page(loc, nxt, done, records, extract="query_contact_YESTERDAY"):
     return (loc, extract, RUN_AT, 9, done, nxt, json.dumps(records))
 
 
+# Records and locators below are made up for the test.
 def rec(i, **extra):
     return {"Id": f"0C3{i:015d}", "IsDeleted": False, "LastModifiedDate": "2024-06-18T07:22:51.364+0000", **extra}
 

@@ -75,6 +75,7 @@ def _land(root, extract, day, name, text):
 def test_one_bad_extract_does_not_stop_the_others(spark, scratch):
     landing_root, refined = f"{scratch}/landing", f"{scratch}/refined"
     day = date(2024, 6, 19)
+    # made-up landed files: a good extract, one with a malformed record, one empty
     _land(landing_root, "query_good", day, "a.csv", "Id\tN\n1\t2\n2\t3\n")
     _land(landing_root, "query_good", day, "b.csv", "N\tId\n4\t3\n")
     _land(landing_root, "query_bad", day, "a.csv", "Id\tN\n1\t2\t9\n")

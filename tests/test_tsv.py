@@ -14,6 +14,7 @@ from sluice.sinks.tsv import drop_attributes, read_tsv, tsv_schema, write_tsv
 from sluice.sources.landing import list_landing, typed_records
 from sluice.sources.tables import read_table
 
+# Made up for the test: text with every character that needs quoting.
 AWKWARD = [
     (1, "tab\there"),
     (2, "line\nbreak"),
