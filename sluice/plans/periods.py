@@ -1,8 +1,8 @@
 """Ready-made period selections over the object tables.
 
 Each function reads one table from ``tables_dir`` and returns the rows a
-run at ``as_of`` would select, with the columns needed to check that period
-needs. The predicates come from :mod:`sluice.functions.periods`.
+run at ``as_of`` would select, with the columns needed to check that
+period. The predicates come from :mod:`sluice.functions.periods`.
 """
 
 from __future__ import annotations
