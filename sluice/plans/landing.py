@@ -23,7 +23,7 @@ from sluice.functions.paths import (
     partition_path_of,
     zoned_day_parts as zoned_parts_expr,
 )
-from sluice.operators.tsv_records import clean_values, header_of, parse_files, value_of
+from sluice.operators.tsv_records import clean_values, parse_files, value_of
 from sluice.operators.typing import declared_types
 from sluice.plans import REPORT_AS_OF
 from sluice.plans.refine import GROUP_REPORT_SCHEMA, read_refined, refine_by_day_batches, refine_day as refine_day_job

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.periods import KEYWORDS, apply_period, has_column, period_condition
 from sluice.plans import REPORT_AS_OF
 from sluice.sinks.tsv import drop_attributes
-from sluice.sources.tables import CATALOG, base_query, catalog_frames, read_table
+from sluice.sources.tables import base_query, catalog_frames, read_table
 
 TASK_COLUMNS = ("Id", "IsDeleted", "LastModifiedDate")
 
