@@ -30,18 +30,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none -- a local test session -- a fresh folder under
-    the system temp dir is created and registered, so ``DataFrame.checkpoint``
-    and scratch tables work the same way in both settings.
+    When the session has none -- a local test session -- the folder already
+    given to ``SparkContext.setCheckpointDir`` is used, and failing that a
+    fresh folder under the system temp dir is created and registered there,
+    so ``DataFrame.checkpoint`` and scratch tables work the same way in both
+    settings.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="sluice-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
