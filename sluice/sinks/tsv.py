@@ -54,15 +54,15 @@ def landable(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> int:
+def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 100_000) -> int:
     """Write ``df`` as tab-separated part files under ``path``, replacing what
     was there, and return the number of rows written.
 
     The count is taken by an observation while the rows are written -- there
     is no second pass over the data. Each part file carries the header, so
     any one of them reads back on its own; ``max_records_per_file`` bounds
-    file size so that downstream, non-splittable multi-line reads stay
-    parallel.
+    file size (a few tens of MB of text) so that downstream multi-line
+    reads, which take a whole file per task, stay parallel and small.
     """
     obs = Observation("landed")
     observed = landable(df).observe(obs, F.count(F.lit(1)).alias("rows"))
