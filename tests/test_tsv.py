@@ -130,3 +130,39 @@ def test_foreign_text_is_typed(spark, text, dtype, value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         got = got.replace(tzinfo=timezone.utc) if got.tzinfo is None else got
     assert got == value
+
+
+def test_any_text_round_trips(spark, tmp_path_factory):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.characters(codec="utf-8", exclude_categories=("Cs",))
+    text = st.one_of(st.none(), st.text(alphabet=alphabet, max_size=40), st.sampled_from(['"', "\t", "\r\n", "\\", " x ", "\\N"]))
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(text, min_size=1, max_size=15))
+    def check(values):
+        path = str(tmp_path_factory.mktemp("roundtrip"))
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "Id int, Body string")
+        write_tsv(df, path)
+        back = {r["Id"]: r["Body"] for r in read_tsv(spark, path, schema=df.schema).collect()}
+        assert back == {i: (None if v == "" else v) for i, v in enumerate(values)}
+
+    check()
+
+
+def test_refine_write_plan_has_no_shuffle(spark, scratch):
+    import contextlib
+    import os
+
+    from sluice.operators.tsv_records import select_typed
+
+    os.makedirs(f"{scratch}/x/2024/06/19")
+    with open(f"{scratch}/x/2024/06/19/a.csv", "w") as f:
+        f.write("Id\tQty\n1\t3.0\n")
+    records = parse_files(list_landing(spark, scratch))
+    rows = select_typed(records, [("Id", T.StringType(), "Id"), ("Qty", T.LongType(), "Qty")])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.explain()
+    assert "Exchange" not in out.getvalue()
