@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.clock import api_time
-from sluice.operators.typing import object_of_extract
 
 TIME_FIELDS = ("LastModifiedDate", "CreatedDate", "SystemModstamp")
 
@@ -124,6 +123,3 @@ def newest_versions(records: DataFrame, keys=("object", "Id"), extra=("IsDeleted
     )
     return best.select(*keys, "v.*")
 
-
-def object_of(extract: str) -> str:
-    return object_of_extract(extract)
