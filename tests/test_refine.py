@@ -204,3 +204,12 @@ def test_union_files_matches_brute_force(spark, data_root):
                 want.append((extract, rec[header.index("Id")] if "Id" in header else None))
     got = [(r["extract"], r["Id"]) for r in landing.union_files(spark, tables).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_byte_batches_give_the_same_report(spark, tables, scratch):
+    from sluice.plans.refine import refine_by_day_batches
+
+    files = day_folder_files(read_table(spark, tables, "landing_files"), "lake/landing")
+    one = refine_by_day_batches(spark, files, f"{scratch}/a", clash="rename")
+    many = refine_by_day_batches(spark, files, f"{scratch}/b", clash="rename", batch_bytes=1)
+    assert sorted(r[:6] for r in one) == sorted(r[:6] for r in many)
