@@ -94,3 +94,13 @@ def read_tsv(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(paths)
+
+
+def drop_blank_records(df: DataFrame) -> DataFrame:
+    """Rows read from text lines holding only spaces, tabs or CR (every field
+    null or blank) are not records; Spark's reader keeps them, so drop them."""
+    blank = [F.coalesce(F.col(f"`{c}`").rlike(r"^[ \t\r]*$"), F.lit(True)) for c in df.columns]
+    cond = blank[0]
+    for b in blank[1:]:
+        cond = cond & b
+    return df.where(~cond)

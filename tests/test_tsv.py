@@ -166,3 +166,12 @@ def test_refine_write_plan_has_no_shuffle(spark, scratch):
     with contextlib.redirect_stdout(out):
         rows.explain()
     assert "Exchange" not in out.getvalue()
+
+
+def test_blank_lines_are_not_records(spark, scratch):
+    from sluice.sinks.tsv import drop_blank_records
+
+    with open(f"{scratch}/x.csv", "w") as f:
+        f.write("a\tb\n   \n\t\n\nc\td\n")
+    rows = drop_blank_records(read_tsv(spark, scratch, schema="_c0 string, _c1 string", header=False)).collect()
+    assert [tuple(r) for r in rows] == [("a", "b"), ("c", "d")]
