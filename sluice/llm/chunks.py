@@ -96,7 +96,7 @@ def repeated_passages(
     # One row per digest and task leaves for the shuffle, however frequent a chunk is.
     first = chunks.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     elsewhere = chunks.join(first.drop("last"), ["a", "b"]).where("id > first").select("id", "places")
-    within = chunks.where(F.size("places") > 1).select("id", F.slice("places", 2, 1 << 30).alias("places"))
+    within = chunks.where(F.size("places") > 1).select("id", F.filter("places", lambda _, i: i > 0).alias("places"))
     spans = elsewhere.unionByName(within).select("id", F.inline("places")).distinct()
     # Chunks do not overlap, so where two of a run meet, one's end is the other's start.
     starts, ends = F.collect_set("start"), F.collect_set("end")

@@ -99,6 +99,12 @@ def contained_items(
     )
 
 
+def without_contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without the documents that hold an item."""
+    found = contained_items(docs, items, id_col=id_col, **options).select(id_col).distinct()
+    return docs.join(found, id_col, "left_anti").select(docs.columns)
+
+
 def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/benchmark.parquet")
 

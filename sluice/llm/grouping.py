@@ -1,23 +1,28 @@
 """Classes of similar items from buckets of candidates.
 
-Items that share a bucket may be similar; comparing all pairs of a bucket
-would cost the square of its size. Instead, a few members of each bucket are
-compared with the others, then the classes that result are taken as known, and
-only buckets that still hold several classes go on with more members. A
-bucket full of near copies is thus settled after about one comparison per
-member, yet no pair is left out unless both its items are in one class already.
+Items that share a bucket may be similar; comparing the texts of all pairs of a
+bucket would cost the square of its size. Instead, short marks of fixed length
+are compared within the bucket, and each item is paired with the few earlier
+ones most like it. In a group of near copies every item but the first thus has
+a partner before it, so the group hangs together with a few pairs per member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.session import checkpoint_root
 
+#: Partners of an item in each of its buckets.
+PARTNERS = 16
+#: Members of a bucket that are compared in one task; twice as many for larger buckets.
+CELL = 2_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected links (``a``, ``b``): every item
@@ -66,47 +71,62 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, make_similar: Callable[[]
     return both.mapInArrow(keep, both.select("a", "b").schema)
 
 
+def _candidate_pairs(
+    members: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], least: float
+) -> DataFrame:
+    """Distinct pairs (``a``, ``b``) worth a comparison among the members
+    (``key``, ``id``, ``mark``, and the bucket's size ``n``): each item with the
+    ``PARTNERS`` items of smaller id in its bucket whose marks are most alike.
+
+    Buckets of more than ``CELL`` members are dealt out in cells, one for each
+    two of their parts, so that no task holds a whole one.
+    """
+    parts = F.ceil(F.col("n") / CELL).cast("int")
+    dealt = members.select("key", "id", "mark", F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"), parts.alias("parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cells = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list(F.struct("id", "mark")).alias("items")
+    )
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, high = [], []
+            for cell in batch.column(0):
+                ids = cell.values.field(0).to_numpy()
+                order = np.argsort(ids)
+                ids, marks = ids[order], np.frombuffer(b"".join(cell.values.field(1).to_pylist()), np.uint8)
+                marks = marks.reshape(len(ids), -1)[order]
+                for i in range(1, len(ids)):
+                    scores = score(marks[:i], marks[i])
+                    near = np.flatnonzero(scores >= least)
+                    if len(near) > PARTNERS:
+                        near = near[np.argsort(-scores[near], kind="stable")[:PARTNERS]]
+                    low += ids[near].tolist()
+                    high += [ids[i]] * len(near)
+            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
+
+    return cells.select("items").mapInArrow(pair, "a long, b long").where("a < b").distinct()
+
+
 def similar_classes(
-    buckets: DataFrame, texts: DataFrame, make_similar: Callable[[], Callable[[bytes, bytes], bool]]
+    buckets: DataFrame,
+    texts: DataFrame,
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    least: float,
+    make_similar: Callable[[], Callable[[bytes, bytes], bool]],
 ) -> DataFrame:
     """Classes of items that are linked by similar pairs: ``id`` and ``class``
     (its smallest id) of every item that is similar to another one.
 
     ``buckets`` has a row (``key``, ``id``) for each bucket of an item, and
-    ``texts`` every item's ``id`` and ``text`` (binary). ``make_similar`` runs
-    once per task and returns the function that compares two texts.
+    ``texts`` every item's ``id`` (an integer), ``text`` and ``mark`` (binary, of
+    the same length for all). ``score`` tells how alike several marks are to
+    one; from ``least`` on, two texts may be similar. ``make_similar`` runs once
+    per task and returns the function that decides it from the texts.
     """
     checkpoint_root(buckets.sparkSession)
-    sizes = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-    members = buckets.join(sizes.where("low < high").drop("high"), "key").withColumn("class", F.col("id")).checkpoint()
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(sizes, "key").checkpoint()
     held = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    # The same items come first in all their buckets, so that buckets that
-    # overlap ask for the same pairs.
-    turn = F.floor(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("n") / (1 << 20))
-    links, leads, until = None, members.where("id = low"), 2
-    while not members.isEmpty():
-        leads = leads.select("key", F.col("id").alias("lead"), F.col("class").alias("lead_class"))
-        pairs = (
-            members.join(leads, "key")
-            .where("class <> lead_class")
-            .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-            .distinct()
-        )
-        found = _similar_pairs(pairs, held, make_similar)
-        if links is not None:
-            found = found.unionByName(links.select(F.col("id").alias("a"), F.col("class").alias("b")))
-        links = components(found)
-        known = members.drop("class").join(links, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        # Of the buckets that are left, those with up to ``until`` members had all their pairs compared.
-        several = (
-            known.where(F.col("n") > until)
-            .groupBy("key")
-            .agg(F.min("class").alias("one"), F.max("class").alias("other"))
-            .where("one < other")
-        )
-        members = known.join(several.select("key"), "key", "left_semi").select(members.columns).checkpoint()
-        leads = members.where((turn >= (until if until > 2 else 0)) & (turn < 8 * until))
-        until *= 8
-    if links is None:
-        return members.select("id", "class")
-    return links
+    pairs = _candidate_pairs(members.join(held.select("id", "mark"), "id"), score, least)
+    return components(_similar_pairs(pairs, held, make_similar))

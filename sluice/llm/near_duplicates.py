@@ -111,7 +111,7 @@ def _signer(size: int):
         for text in texts:
             words = words_of(text)
             if not words:
-                yield None, None, None
+                yield None, None, None, None
                 continue
             items, weights = np.unique(shingles(words), return_counts=True)
             places = signature(items, weights)
@@ -119,7 +119,8 @@ def _signer(size: int):
                 struct.unpack("<q", xxhash.xxh3_64_digest(places[k * BAND : (k + 1) * BAND].tobytes(), seed=k))[0]
                 for k in range(BANDS)
             ]
-            yield *struct.unpack("<qq", hashlib.blake2b(b" ".join(words), digest_size=16).digest()), bands
+            marks = _mix(places.view(_U)).astype(np.uint8).tobytes()
+            yield *struct.unpack("<qq", hashlib.blake2b(b" ".join(words), digest_size=16).digest()), bands, marks
 
     return sign
 
@@ -152,14 +153,21 @@ def near_duplicate_classes(
     id have none; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    signed = per_text(docs, "a long, b long, bands array<long>", lambda: _signer(shingle), id_col, text_col)
+    signed = per_text(docs, "a long, b long, bands array<long>, mark binary", lambda: _signer(shingle), id_col, text_col)
     signed = signed.withColumnRenamed(id_col, "id").checkpoint()
     # Texts with the same words count once from here on.
     same = signed.where("a is not null and id is not null").groupBy("a", "b").agg(F.min("id").alias("first"))
-    firsts = signed.join(same, ["a", "b"]).where("id = first").select("id", "bands").dropDuplicates(["id"])
+    firsts = signed.join(same, ["a", "b"]).where("id = first").select("id", "bands", "mark").dropDuplicates(["id"])
     buckets = firsts.select("id", F.explode("bands").alias("key"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    classes = similar_classes(buckets, texts, lambda: _comparer(shingle, similarity))
+    # The share of equal places estimates the similarity, with a deviation of less than 0.04.
+    classes = similar_classes(
+        buckets,
+        texts.join(firsts.select("id", "mark"), "id"),
+        lambda marks, one: (marks == one).mean(axis=1),
+        similarity - 0.12,
+        lambda: _comparer(shingle, similarity),
+    )
     return (
         signed.select("id", "a", "b")
         .join(same, ["a", "b"], "left")
@@ -168,6 +176,13 @@ def near_duplicate_classes(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each class, that with the smallest id, and
+    one of several equal rows. Rows without an id stay."""
+    others = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options).where(F.col("class_id") != F.col(id_col))
+    return docs.join(others.select(id_col).distinct(), id_col, "left_anti").select(docs.columns).dropDuplicates([id_col, text_col])
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicate_classes(documents(spark, tables_dir))

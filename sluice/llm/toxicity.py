@@ -8,9 +8,11 @@ as an insult with the mention of a group, which a sum of weights misses.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +145,21 @@ def score_toxicity(
     )
 
 
+def without_toxic(
+    docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = (shared.value.score(terms((text.as_py() or "").encode())) for text in batch.column(at))
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(id_col: str = "doc_id"):
     """Rows kept from learning, to measure a model on."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
