@@ -162,8 +162,9 @@ def period_condition(
 ) -> Column | None:
     """The predicate for a period on ``df``; ``None`` means no condition (FULL).
 
-    Raises ``LookupError`` when the frame lacks the column the keyword needs
-    (``IsDeleted`` for DELETED, the close date for LAST_MONTH)."""
+    A frame without the period's date column (only some objects have a close
+    date for LAST_MONTH) has no match, as if the column were null. Raises
+    ``LookupError`` for DELETED when there is no ``IsDeleted``."""
     key = validate(keyword, n)
     if key == "FULL":
         return None
@@ -174,7 +175,7 @@ def period_condition(
     rng = day_range(key, as_of, n, tz, week_start, bounds)
     name = close_column if rng.on_close else column
     if not has_column(df, name):
-        raise LookupError(f"no {name} column")
+        return F.lit(False)
     return range_condition(F.col(name), df.schema[name].dataType, rng, tz)
 
 

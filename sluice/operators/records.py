@@ -8,8 +8,6 @@ come back as their JSON text -- and exploded to one row per occurrence.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,31 +81,6 @@ def run_cursor(locator: Column) -> Column:
     return F.regexp_extract(locator, r"/data/query/([^-/]*)", 1)
 
 
-def union_batches(frames: list[DataFrame]) -> DataFrame:
-    """Append batches of differing columns by name; a column a batch lacks is
-    null there. Columns keep the order they are first seen in."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def union_pages_by_fields(pages: DataFrame, keep=("extract",), types: dict[str, T.DataType] = RECORD_TYPES) -> DataFrame:
-    """Records of pages whose field sets differ, unioned by field name.
-
-    Pages are grouped by their field set; each distinct set is parsed once
-    with its own schema and the branches are unioned by name, so the plan
-    has one branch per schema, never one per page."""
-    tagged = pages.select("*", F.concat_ws(",", page_fields(F.col("records"))).alias("_fields"))
-    sets = [r["_fields"] for r in tagged.select("_fields").distinct().collect()]
-    branches = []
-    for fs in sorted(sets):
-        names = [f for f in fs.split(",") if f and f != "attributes"]
-        branch = tagged.where(F.col("_fields") == fs)
-        if names:
-            branches.append(explode_records(branch, names, keep, types))
-    if not branches:
-        return pages.limit(0).select(*keep)
-    return union_batches(branches)
-
-
 def object_records(pages: DataFrame, fields=("Id", "IsDeleted", "LastModifiedDate")) -> DataFrame:
     """Records with their run's object and ``run_at``."""
     recs = explode_records(pages, list(fields), keep=("extract", "run_at"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.functions.clock import local_day
 from sluice.operators.typing import declared_types
@@ -45,6 +46,9 @@ def daily_sync(
     refined_report = refine_day(spark, files, refined, d, types, tz=tz).where("status = 'failed'").first()
     if refined_report is not None:
         raise RuntimeError(f"refining {refined_report['extract']} failed: {refined_report['error']}")
-    return read_refined(spark, f"{refined}/{EXTRACT}").select(
-        "Id", "IsDeleted", "LastModifiedDate", "year", "month", "day"
-    )
+    columns = ["Id", "IsDeleted", "LastModifiedDate"]
+    if report["status"] == "empty":
+        parts = {"year": f"{d:%Y}", "month": f"{d:%m}", "day": f"{d:%d}"}
+        return tasks.limit(0).select(*columns, *(F.lit(v).alias(k) for k, v in parts.items()))
+    day = (F.col("year") == f"{d:%Y}") & (F.col("month") == f"{d:%m}") & (F.col("day") == f"{d:%d}")
+    return read_refined(spark, f"{refined}/{EXTRACT}").where(day).select(*columns, "year", "month", "day")

@@ -27,18 +27,21 @@ from sluice.plans.report import (
 )
 from sluice.session import scratch_dir
 from sluice.sinks.tsv import write_tsv
-from sluice.sources.tables import CATALOG, CREATED_CATALOG, catalog_frames
+from sluice.sources.tables import CATALOG, CREATED_CATALOG, base_query, catalog_frames
 
 
 def landing_path(root: str, extract: str, as_of: datetime, tz: str = "UTC", layout: str = "dated") -> str:
-    """``<root>/<extract>/YYYY/MM/DD/`` for the run day, or ``<root>/<extract>.csv``
-    for the flat layout whose every run replaces the last."""
+    """``<root>/<extract>/YYYY/MM/DD/`` for the run day,
+    ``<root>/YYYY/MM/DD/<extract>.csv`` for the date-first layout, or
+    ``<root>/<extract>.csv`` for the flat layout whose every run replaces the last."""
     root = root.rstrip("/")
     if layout == "flat":
         return f"{root}/{extract}.csv"
-    if layout != "dated":
-        raise ValueError(f"layout must be 'dated' or 'flat', got {layout!r}")
     d = local_day(as_of, tz)
+    if layout == "date_first":
+        return f"{root}/{d:%Y/%m/%d}/{extract}.csv"
+    if layout != "dated":
+        raise ValueError(f"layout must be 'dated', 'date_first' or 'flat', got {layout!r}")
     return f"{root}/{extract}/{d:%Y/%m/%d}/"
 
 
@@ -92,8 +95,13 @@ def extract_entries(
 # ---------------------------------------------------------------- catalog runs
 
 
-def _catalog_entries(spark: SparkSession, tables_dir: str, catalog=CATALOG) -> list[tuple[str, DataFrame]]:
-    return [(obj, df) for obj, _table, df in catalog_frames(spark, tables_dir, catalog)]
+def _catalog_entries(
+    spark: SparkSession, tables_dir: str, catalog=CATALOG, queries: dict[str, str] | None = None
+) -> list[tuple[str, DataFrame]]:
+    """The catalog with its base queries; ``queries`` replaces them by object
+    name and may name objects that the catalog lacks."""
+    entries = {obj: df for obj, _table, df in catalog_frames(spark, tables_dir, catalog)}
+    return list((entries | {obj: base_query(spark, tables_dir, sql) for obj, sql in (queries or {}).items()}).items())
 
 
 def extract_catalog(
@@ -105,13 +113,16 @@ def extract_catalog(
     tz: str = "UTC",
     week_start: str = "MON",
     landing_root: str | None = None,
+    queries: dict[str, str] | None = None,
 ) -> DataFrame:
     """Apply one period keyword to every catalog object, land each selection
-    under the run day's folder and return the run report."""
+    under the run day's folder and return the run report. ``queries`` maps
+    object names to base queries of the caller's own, in Spark SQL over the
+    catalog's tables."""
     key = validate(keyword, n)
     root = landing_root or scratch_dir(spark, "landing")
     return extract_entries(
-        spark, _catalog_entries(spark, tables_dir), key, as_of, root, n=n, tz=tz, week_start=week_start
+        spark, _catalog_entries(spark, tables_dir, queries=queries), key, as_of, root, n=n, tz=tz, week_start=week_start
     )
 
 

@@ -135,7 +135,7 @@ def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = with_folders(landing_table(spark, tables_dir)).where(F.col("day").isNotNull())
     text = F.col("content").cast("string")
     blank = (F.col("length") > 0) & text.rlike(r"^[ \t\r\n]*$")
-    header_only = (F.col("length") > 0) & ~blank & text.rlike(r"^[ \t\r\n]*[^\n]*(\n[ \t\r]*)*$")
+    header_only = (F.col("length") > 0) & ~blank & text.rlike(r"^[ \t\r\n]*+[^\n]++[ \t\r\n]*+$")
     return files.groupBy("extract", "day").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("length").cast("bigint").alias("bytes"),
@@ -175,11 +175,19 @@ def header_mismatch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- records
 
 
-def tsv_quarantine(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
-    """Records whose field count differs from their file's header. The
-    quarantined records are written with their raw text; the returned frame
-    reads them back (path, record number, fields found and expected)."""
-    records = parse_files(nonempty(landing_table(spark, tables_dir)))
+def tsv_quarantine(
+    spark: SparkSession, tables_dir: str, quarantine_root: str | None = None, refined_root: str | None = None
+) -> DataFrame:
+    """Records whose field count differs from their file's header. They are
+    written with their raw text, and the good records of day folders are refined;
+    the returned frame reads the bad ones back (path, record number, fields
+    found and expected)."""
+    files = nonempty(landing_table(spark, tables_dir))
+    dated = day_folder_files(files, LANDING_ZONE)
+    refine_by_day_batches(
+        spark, dated, refined_root or scratch_dir(spark, "refined"), _refine_types(spark, tables_dir), clash="rename", skip_bad=True
+    )
+    records = parse_files(files)
     bad = records.where(F.col("n_fields") != F.col("n_expected")).select(
         "path",
         "record_number",
@@ -192,43 +200,37 @@ def tsv_quarantine(spark: SparkSession, tables_dir: str, quarantine_root: str |
     return spark.read.parquet(root).select("path", "record_number", "fields", "expected")
 
 
-_BOOL = r"^(?i)(true|false)$"
+_BOOL = r"^(True|False)$"
 _BIGINT = r"^-?(0|[1-9][0-9]*)(\.0)?$"
 _DOUBLE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[+-][0-9]{4}$"
 
 
-def type_inference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Infer each landed column's type per extract from its text. Codes with
-    leading zeros are not numbers, so they stay text.
+def inferred_types(records: DataFrame, keys: list[str]) -> DataFrame:
+    """The type that the values of each landed column show, per ``keys``, and
+    ``n``, its number of values. Codes with leading zeros are not numbers, so
+    they stay text.
+
+    Records are unpivoted to one row per value and reduced with boolean
+    aggregates that combine map-side, so the shuffle carries one row per column
+    and task rather than one per value."""
+    cell = F.arrays_zip(F.col("header").alias("column"), clean_values(F.col("values")).alias("value"))
+    cells = records.select(*keys, F.inline(cell))
+    filled = F.col("value").isNotNull() & (F.col("value") != "")
+    forms = {"BOOLEAN": _BOOL, "BIGINT": _BIGINT, "DOUBLE": _DOUBLE, "DATE": _DATE, "TIMESTAMP": _TIME}
+    seen = cells.groupBy(*keys, "column").agg(
+        F.count_if(filled).alias("n"), *(F.bool_and(F.when(filled, F.col("value").rlike(p))).alias(t) for t, p in forms.items())
+    )
+    kind = F.coalesce(*(F.when(F.col(t), t) for t in forms), F.lit("STRING"))
+    return seen.select(*keys, "column", kind.alias("type"), "n")
 
-    Records are unpivoted to (extract, column, value) and reduced with
-    boolean aggregates that combine map-side, so the shuffle carries one
-    row per extract, column and task rather than one per value."""
+
+def type_inference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infer each landed column's type per extract from its text."""
     files = nonempty(landing_table(spark, tables_dir)).select("path", "content", extract_from_path(F.col("path")).alias("extract"))
     records = parse_files(files, keep=("extract",)).where(F.col("n_fields") == F.col("n_expected"))
-    cells = records.select("extract", F.explode(F.arrays_zip(F.col("header").alias("column"), clean_values(F.col("values")).alias("value"))).alias("c"))
-    cells = cells.select("extract", F.col("c.column").alias("column"), F.col("c.value").alias("value"))
-    v = F.col("value")
-    filled = v.isNotNull() & (v != "")
-    agg = cells.groupBy("extract", "column").agg(
-        F.count_if(filled).alias("n"),
-        *[
-            F.bool_and(F.when(filled, v.rlike(p))).alias(name)
-            for name, p in (("b", _BOOL), ("i", _BIGINT), ("d", _DOUBLE), ("dt", _DATE), ("ts", _TIME))
-        ],
-    )
-    kind = (
-        F.when(F.col("n") == 0, "STRING")
-        .when(F.col("b"), "BOOLEAN")
-        .when(F.col("i"), "BIGINT")
-        .when(F.col("d"), "DOUBLE")
-        .when(F.col("dt"), "DATE")
-        .when(F.col("ts"), "TIMESTAMP")
-        .otherwise("STRING")
-    )
-    return agg.select("extract", "column", kind.alias("type"))
+    return inferred_types(records, ["extract"]).drop("n")
 
 
 def union_files(spark: SparkSession, tables_dir: str) -> DataFrame:

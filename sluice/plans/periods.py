@@ -101,7 +101,7 @@ def period_by_created(
     """New contacts rather than changed ones: the period applies to CreatedDate."""
     contacts = read_table(spark, tables_dir, "crm_contacts")
     n = 2 if keyword.upper() == "LAST_N_DAYS" else None
-    selected = apply_period(contacts, keyword, as_of, column="CreatedDate", n=n, tz=tz)
+    selected = apply_period(contacts, keyword, as_of, column="CreatedDate", close_column="CreatedDate", n=n, tz=tz)
     return selected.select("Id", "CreatedDate", "LastModifiedDate")
 
 
@@ -113,7 +113,7 @@ def period_with_base_filter(
     spark: SparkSession, tables_dir: str, base_sql: str = COMPLETED_OR_HIGH_SQL, as_of: datetime = REPORT_AS_OF
 ) -> DataFrame:
     """A YESTERDAY period ANDed onto a base query that has its own OR condition."""
-    base = base_query(spark, tables_dir, "crm_tasks", base_sql)
+    base = base_query(spark, tables_dir, base_sql)
     return apply_period(base, "YESTERDAY", as_of).select("Id", "Status", "Priority", "LastModifiedDate")
 
 

@@ -25,7 +25,8 @@ from sluice.session import scratch_dir
 from sluice.sources.tables import CATALOG, catalog_frames, read_table
 
 # Service record ids: 18 letters or digits.
-ID_PATTERN = r"^[A-Za-z0-9]{18}$"
+ID_PATTERN = r"\A[A-Za-z0-9]{18}\z"
+
 
 def _spread_nulls(ref: Column, row_id: Column) -> Column:
     """A join key equal to ``ref``, or, where ``ref`` is null, a key unique to
@@ -39,9 +40,7 @@ def _ids(df: DataFrame, name: str) -> DataFrame:
 
 def task_rule_flags(spark: SparkSession, tables_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Every task with ``broken``: the array of rule names it breaks."""
-    tasks = read_table(spark, tables_dir, "crm_tasks").select(
-        "Id", "OwnerId", "WhoId", "WhatId", "CreatedDate", "LastModifiedDate", "SystemModstamp"
-    )
+    tasks = read_table(spark, tables_dir, "crm_tasks")
     users = _ids(read_table(spark, tables_dir, "crm_users"), "owner")
     contacts = _ids(read_table(spark, tables_dir, "crm_contacts"), "who")
     accounts = _ids(read_table(spark, tables_dir, "crm_accounts"), "what")
@@ -63,18 +62,18 @@ def task_rule_flags(spark: SparkSession, tables_dir: str, as_of: datetime = REPO
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
     )
-    return joined.select("Id", broken.alias("broken"))
+    return joined.select(*(tasks[c] for c in tasks.columns), broken.alias("broken"))
 
 
 def validate_records(
     spark: SparkSession, tables_dir: str, as_of: datetime = REPORT_AS_OF, quarantine_root: str | None = None
 ) -> DataFrame:
-    """One row per task and broken rule. Failing tasks are written to a
-    quarantine table with their rules and passing task ids beside it; the
-    rule rows are read back from the quarantine."""
+    """One row per task and broken rule. Whole tasks are written: failing ones
+    with their rules below ``passed=false``, the others below ``passed=true``
+    for the load; the rule rows are read back from the failing ones."""
     flags = task_rule_flags(spark, tables_dir, as_of)
     root = (quarantine_root or scratch_dir(spark, "validated")).rstrip("/")
-    flags.select("Id", "broken", (F.size("broken") == 0).alias("passed")).write.mode("overwrite").partitionBy(
+    flags.withColumn("passed", F.size("broken") == 0).write.mode("overwrite").partitionBy(
         "passed"
     ).parquet(root)
     checked = spark.read.parquet(root)

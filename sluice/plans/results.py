@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.clock import utc_date
+from sluice.functions.clock import stamp_now, utc_date
 from sluice.operators.chains import chain_status, reached_pages, walk_chains
 from sluice.operators.records import (
+    RECORD_TYPES,
     explode_records,
     newest_versions,
     object_column,
@@ -23,16 +24,19 @@ from sluice.operators.records import (
     page_fields,
     record_count,
     run_cursor,
-    union_pages_by_fields,
 )
 from sluice.plans.report import Timer, report_row
 from sluice.session import scratch_dir
-from sluice.sinks.tsv import write_tsv
+from sluice.sinks.tsv import ATTRIBUTES, read_tsv, write_tsv
+from sluice.sinks.versions import read_version, write_version
 from sluice.sources.tables import PAGED_OBJECTS, read_table
 
 CORE_FIELDS = ("Id", "IsDeleted", "LastModifiedDate", "CreatedDate")
 CONTACT_FIELDS = ("Id", "IsDeleted", "LastModifiedDate", "CreatedDate", "FirstName", "LastName", "Email", "MailingPostalCode")
 
+#: Order in which exported fields break ties between copies of a version.
+UPSERT_ORDER = ("LastName", "FirstName", "Email", "IsDeleted")
+
 # Object tables holding the current state of the objects that arrive in pages.
 OBJECT_TABLES = {"contact": "crm_contacts", "account": "crm_accounts", "survey_answer": "crm_answers"}
 
@@ -53,15 +57,9 @@ def records_to_rows(spark: SparkSession, tables_dir: str, prefix: str = "query_c
 
 def union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages' records appended by field name; a field a record lacks is
-    null; nested objects as JSON text; ``attributes`` dropped."""
-    fields = ["Id", "IsDeleted", "LastModifiedDate", "CreatedDate", "LastName", "FirstName", "Email", "MailingPostalCode",
-              "Name", "NumberOfEmployees", "Owner", "TaskId", "Score", "AnswerText"]
-    unioned = union_pages_by_fields(result_pages(spark, tables_dir))
-    cols = [F.col(f) if f in unioned.columns else F.lit(None).alias(f) for f in fields]
-    from sluice.operators.records import RECORD_TYPES
-
-    cols = [c.cast(RECORD_TYPES[f]) if f not in ("LastModifiedDate", "CreatedDate") else c for c, f in zip(cols, fields)]
-    return unioned.select("extract", *[c.alias(f) for c, f in zip(cols, fields)])
+    null; nested objects as JSON text; ``attributes`` dropped. One schema of
+    all declared fields reads every page in one pass."""
+    return explode_records(result_pages(spark, tables_dir), list(RECORD_TYPES), keep=("extract",))
 
 
 def dedupe_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,29 +102,31 @@ def snapshot_merge(spark: SparkSession, tables_dir: str, snapshot_root: str | No
     return spark.read.parquet(root).select("object", "Id", "LastModifiedDate", "run_at")
 
 
-def upsert_increment(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Upsert contact changes from exported runs into the contact table: a
-    strictly newer increment version replaces the row, new Ids are inserted,
-    deleted rows stay flagged. Both sides are reduced to one row per Id
-    before the join, so the join has no repeated keys."""
-    fields = ["LastName", "FirstName", "Email", "IsDeleted", "LastModifiedDate"]
-    snap = read_table(spark, tables_dir, "crm_contacts").select("Id", *fields)
-    pages = result_pages(spark, tables_dir).where(F.col("extract").startswith("query_contact"))
-    inc = explode_records(pages, ["Id", *fields], keep=("run_at",))
-    newest = inc.groupBy("Id").agg(F.max(F.struct("LastModifiedDate", "run_at", *[f for f in fields if f != "LastModifiedDate"])).alias("v"))
-    inc1 = newest.select("Id", *[F.col(f"v.{f}").alias(f"i_{f}") for f in fields], F.lit(True).alias("_inc"))
-    joined = snap.join(inc1, ["Id"], "full_outer")
-    take_inc = F.col("_inc").eqNullSafe(True) & (
-        F.col("LastModifiedDate").isNull() | (F.col("i_LastModifiedDate") > F.col("LastModifiedDate"))
+def upsert_contacts(spark: SparkSession, contacts: DataFrame, pages: DataFrame) -> DataFrame:
+    """``contacts`` with the changes of exported contact runs, and ``source``:
+    a strictly newer version replaces the fields that the export holds, new Ids
+    are inserted, deleted rows stay flagged; columns that the export lacks keep
+    their values. Both sides are reduced to one row per Id before the join, so
+    the join has no repeated keys."""
+    fields = [f for f in CONTACT_FIELDS if f != "Id" and f in contacts.columns]
+    records = explode_records(pages.where(F.col("extract").startswith("query_contact")), ["Id", *fields], keep=("run_at",))
+    version = F.struct("LastModifiedDate", "run_at", *[f for f in UPSERT_ORDER if f in fields], *[f for f in fields if f not in UPSERT_ORDER and f != "LastModifiedDate"])
+    newest = records.groupBy("Id").agg(F.max(version).alias("new"))
+    newer = F.col("new").isNotNull() & (
+        F.col("LastModifiedDate").isNull() | (F.col("new.LastModifiedDate") > F.col("LastModifiedDate"))
     )
-    out = joined.select(
-        "Id",
-        *[F.when(take_inc, F.col(f"i_{f}")).otherwise(F.col(f)).alias(f) for f in fields],
-        F.when(take_inc, F.lit("increment")).otherwise(F.lit("snapshot")).alias("source"),
+    return contacts.join(newest, ["Id"], "full_outer").select(
+        *(F.when(newer, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in fields else c for c in contacts.columns),
+        F.when(newer, F.lit("increment")).otherwise(F.lit("snapshot")).alias("source"),
     )
+
+
+def upsert_increment(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write the contact table with the changes of exported runs, all its
+    columns kept, and return where each row's values come from."""
+    merged = upsert_contacts(spark, read_table(spark, tables_dir, "crm_contacts"), result_pages(spark, tables_dir))
     root = table_root or scratch_dir(spark, "contacts")
-    out.write.mode("overwrite").parquet(root)
-    return spark.read.parquet(root)
+    return write_version(merged, root).select("Id", *UPSERT_ORDER, "LastModifiedDate", "source")
 
 
 def apply_deletions(spark: SparkSession, tables_dir: str, tables_root: str | None = None) -> DataFrame:
@@ -153,10 +153,16 @@ def apply_deletions(spark: SparkSession, tables_dir: str, tables_root: str | Non
 def change_history(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
     """Version history of each record from all runs: one row per distinct
     (object, Id, LastModifiedDate) with its validity interval; copies of a
-    version that disagree on IsDeleted count as deleted. Versions are
-    collapsed with a map-side combining aggregate before the window."""
+    version that disagree on IsDeleted count as deleted. Versions that the
+    table holds from earlier runs stay, so a run on new pages only extends it.
+    Versions are collapsed with a map-side combining aggregate before the window."""
     recs = object_records(result_pages(spark, tables_dir)).where(F.col("object").isin(*PAGED_OBJECTS))
-    versions = recs.where(F.col("LastModifiedDate").isNotNull()).groupBy("object", "Id", "LastModifiedDate").agg(
+    root = history_root or scratch_dir(spark, "history")
+    recs = recs.select("object", "Id", "LastModifiedDate", "IsDeleted").where(F.col("LastModifiedDate").isNotNull())
+    known = read_version(spark, root)
+    if known is not None:
+        recs = recs.unionByName(known.select("object", "Id", F.col("valid_from").alias("LastModifiedDate"), "IsDeleted"))
+    versions = recs.groupBy("object", "Id", "LastModifiedDate").agg(
         F.bool_or(F.coalesce("IsDeleted", F.lit(False))).alias("IsDeleted")
     )
     w = Window.partitionBy("object", "Id").orderBy("LastModifiedDate")
@@ -169,9 +175,35 @@ def change_history(spark: SparkSession, tables_dir: str, history_root: str | Non
         valid_to.isNull().alias("is_current"),
         "IsDeleted",
     )
-    root = history_root or scratch_dir(spark, "history")
-    history.write.mode("overwrite").partitionBy("object").parquet(root)
-    return spark.read.parquet(root).select("object", "Id", "valid_from", "valid_to", "is_current", "IsDeleted")
+    return write_version(history, root, partition_by=("object",)).select(
+        "object", "Id", "valid_from", "valid_to", "is_current", "IsDeleted"
+    )
+
+
+def lake_source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose newest version among all exported runs differs from the
+    service's: ``missing`` in the lake, ``gone`` from the service, ``stale``
+    (the service's is newer) or ``ahead``. Both sides have one row per record
+    before the join."""
+    lake = object_records(result_pages(spark, tables_dir), ("Id", "LastModifiedDate")).where(F.col("object").isin(*OBJECT_TABLES))
+    lake = lake.groupBy("object", "Id").agg(F.max("LastModifiedDate").alias("lake_modified"), F.lit(True).alias("exported"))
+    source = reduce(DataFrame.unionByName, (
+        read_table(spark, tables_dir, table).select(
+            F.lit(obj).alias("object"), "Id", F.col("LastModifiedDate").alias("source_modified"), F.lit(True).alias("held")
+        )
+        for obj, table in OBJECT_TABLES.items()
+    ))
+    status = (
+        F.when(F.col("exported").isNull(), "missing")
+        .when(F.col("held").isNull(), "gone")
+        .when(F.col("source_modified") > F.col("lake_modified"), "stale")
+        .when(F.col("source_modified") < F.col("lake_modified"), "ahead")
+    )
+    return (
+        lake.join(source, ["object", "Id"], "full_outer")
+        .select("object", "Id", status.alias("status"), "lake_modified", "source_modified")
+        .where(F.col("status").isNotNull())
+    )
 
 
 # ------------------------------------------------------------ chains
@@ -198,8 +230,8 @@ def reconcile_total_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: the totalSize its first page reports against the records that
     actually arrived on its reachable pages (each page once)."""
     pages = result_pages(spark, tables_dir)
-    walk, _ = walk_chains(pages)
-    reached = reached_pages(pages, walk)
+    walk, nodes = walk_chains(pages)
+    reached = reached_pages(pages, walk, nodes)
     received = reached.groupBy("run").agg(F.sum(record_count(F.col("records"))).cast("bigint").alias("received"))
     ids = explode_records(reached, ["Id"], keep=("run",)).groupBy("run").agg(
         F.countDistinct("Id").cast("bigint").alias("distinct_ids")
@@ -220,8 +252,8 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record fields that no record on a run's first page has but a later
     reached page does -- they break a schema taken from page one."""
     pages = result_pages(spark, tables_dir)
-    walk, _ = walk_chains(pages)
-    reached = reached_pages(pages, walk)
+    walk, nodes = walk_chains(pages)
+    reached = reached_pages(pages, walk, nodes)
     fields = reached.select("run", "extract", "position", F.explode(page_fields(F.col("records"))).alias("field"))
     first = fields.groupBy("run", "extract", "field").agg(F.min("position").alias("first_position"))
     return first.where(F.col("first_position") > 0).select("run", "extract", "field", F.col("first_position").cast("int"))
@@ -231,78 +263,101 @@ def scan_result_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every run, read by following its page cursors until done;
     equals the whole-result read restricted to the pages the chains reach."""
     pages = result_pages(spark, tables_dir)
-    walk, _ = walk_chains(pages)
-    reached = reached_pages(pages, walk)
+    walk, nodes = walk_chains(pages)
+    reached = reached_pages(pages, walk, nodes)
     return explode_records(reached, list(CORE_FIELDS), keep=("run", "position"))
 
 
+def land_runs(spark: SparkSession, pages: DataFrame, root: str, by_run: bool = False, parallel_writes: int = 4) -> DataFrame:
+    """Land every run of ``pages`` whose chain reaches a done page, and report
+    all runs: one row each with ``extract``, ``day``, ``fields``, ``status``
+    (``written``, ``empty`` or ``failed``), ``row_count``, ``path``,
+    ``finished_at``, ``seconds`` and ``error``.
+
+    Every top-level record field lands, whichever page it first appears on.
+    Runs of one extract and day share their files, with all their fields in
+    the header; with ``by_run`` each has a folder ``run=...`` of its own with
+    its own fields. The pages are staged once, split by header, so that each
+    write reads its own pages only; the driver sees one row per header.
+    """
+    walk, nodes = walk_chains(pages)
+    first = pages.select(F.col("locator").alias("run"), "extract", utc_date(F.col("run_at")).alias("day")).dropDuplicates(["run"])
+    runs = chain_status(walk, nodes).select("run", F.col("status").alias("chain")).join(first, ["run"])
+    reached = reached_pages(pages.select("locator", "records"), walk, nodes).select("run", "records")
+    landing = reached.join(runs.where("chain = 'complete'").drop("chain"), ["run"])
+
+    keys = ["extract", "day", *(["run"] if by_run else [])]
+    named = landing.select(*keys, F.explode(page_fields(F.col("records"))).alias("field")).where(F.col("field") != ATTRIBUTES)
+    headers = named.groupBy(*keys).agg(F.array_sort(F.collect_set("field")).alias("fields")).withColumn(
+        "header", F.hex(F.xxhash64("extract", "day", F.to_json("fields")))
+    )
+    staged = scratch_dir(spark, "pages")
+    landing.join(headers.select(*keys, "header"), keys).write.mode("overwrite").partitionBy("header").parquet(staged)
+    headers = headers.checkpoint()
+
+    def land(group) -> tuple:
+        timer = Timer()
+        batch = spark.read.parquet(f"{staged}/header={group['header']}")
+        records = explode_records(batch, group["fields"], keep=("run",) if by_run else ())
+        folder = f"{root.rstrip('/')}/{group['extract']}/{group['day']:%Y/%m/%d}/"
+        write_tsv(records, folder + f"header={group['header']}/" * by_run, partition_by=("run",) if by_run else ())
+        return group["header"], *report_row(None, None, None, None, timer)[4:6]
+
+    groups = headers.select("header", "extract", "day", "fields").distinct().collect()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        landed = spark.createDataFrame(list(pool.map(land, groups)), "header string, finished_at string, seconds double")
+
+    counts = reached.groupBy("run").agg(F.sum(record_count(F.col("records"))).cast("bigint").alias("rows"))
+    rows = F.coalesce("rows", F.lit(0).cast("bigint"))
+    day = F.date_format("day", "yyyy/MM/dd")
+    return (
+        runs.join(counts, ["run"], "left")
+        .join(headers, keys, "left")
+        .join(landed, ["header"], "left")
+        .select(
+            "run",
+            "extract",
+            "day",
+            "header",
+            "fields",
+            F.when(F.col("chain") != "complete", "failed").when(rows > 0, "written").otherwise("empty").alias("status"),
+            rows.alias("row_count"),
+            F.concat(F.lit(root.rstrip("/") + "/"), "extract", F.lit("/"), day, F.lit("/")).alias("path"),
+            F.coalesce("finished_at", F.lit(stamp_now("UTC"))).alias("finished_at"),
+            F.coalesce("seconds", F.lit(0.0)).alias("seconds"),
+            F.when(F.col("chain") == "loop", "chain loops back to a visited page")
+            .when(F.col("chain") == "missing_page", "next page is missing")
+            .alias("error"),
+        )
+    )
+
+
 def paged_extract(
     spark: SparkSession, tables_dir: str, landing_root: str | None = None, parallel_writes: int = 4
 ) -> DataFrame:
     """Land every exported run: follow its chain from the first page, union the
     pages' records by field name and land them under the run day's folder.
     A run whose chain ends without a done page is reported failed and lands
-    nothing; runs of one extract and day land side by side in one write.
+    nothing; runs of one extract and day land side by side in one write."""
+    root = landing_root or scratch_dir(spark, "landing")
+    report = land_runs(spark, result_pages(spark, tables_dir), root, parallel_writes=parallel_writes)
+    return report.select("run", "extract", "status", "row_count", "path", "finished_at", "seconds", "error")
 
-    The reached pages are materialised once; their field sets are found in
-    one pass, so each (extract, day) write parses every page with the schema
-    of its own field set and the writes run side by side."""
-    pages = result_pages(spark, tables_dir)
-    walk, nodes = walk_chains(pages)
-    status = chain_status(walk, nodes)
-    reached = reached_pages(pages, walk).select(
-        "run", "extract", "records", F.concat_ws(",", page_fields(F.col("records"))).alias("_fields")
-    ).checkpoint()
-    counts = reached.groupBy("run").agg(
-        F.sum(record_count(F.col("records"))).cast("bigint").alias("rows"),
-        F.collect_set("_fields").alias("field_sets"),
-    )
-    first = pages.dropDuplicates(["locator"]).select(F.col("locator").alias("run"), "extract", "run_at")
-    runs = status.join(first, ["run"]).join(counts, ["run"], "left").select(
-        "run", "extract", "status", F.coalesce("rows", F.lit(0)).alias("rows"), "field_sets",
-        utc_date(F.col("run_at")).alias("day"),
-    ).collect()
-    root = (landing_root or scratch_dir(spark, "landing")).rstrip("/")
-    groups: dict[tuple, list] = {}
-    for r in runs:
-        if r["status"] == "complete":
-            groups.setdefault((r["extract"], r["day"]), []).append(r)
-
-    def land(group: tuple[tuple, list]) -> dict[str, tuple[str, float]]:
-        (extract, day), members = group
-        timer = Timer()
-        path = f"{root}/{extract}/{day:%Y/%m/%d}/"
-        names = [m["run"] for m in members]
-        sets = sorted({fs for m in members for fs in (m["field_sets"] or [])})
-        branches = []
-        for fs in sets:
-            fields = [f for f in fs.split(",") if f and f != "attributes"]
-            if fields:
-                batch = reached.where(F.col("run").isin(names) & (F.col("_fields") == fs))
-                branches.append(explode_records(batch, fields))
-        if branches:
-            write_tsv(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches), path)
-        return {run: (path, timer.seconds()) for run in names}
-
-    paths: dict[str, tuple[str, float]] = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for landed in pool.map(land, sorted(groups.items(), key=lambda g: (g[0][0], g[0][1]))):
-            paths.update(landed)
-    report = []
-    for r in sorted(runs, key=lambda x: x["run"]):
-        timer = Timer()
-        if r["run"] in paths:
-            path, secs = paths[r["run"]]
-            st = "written" if r["rows"] else "empty"
-            row = report_row(r["extract"], st, int(r["rows"]), path, timer)
-            report.append((r["run"],) + row[:5] + (secs, None))
-        else:
-            cause = "chain loops back to a visited page" if r["status"] == "loop" else "next page is missing"
-            path = f"{root}/{r['extract']}/{r['day']:%Y/%m/%d}/"
-            row = report_row(r["extract"], "failed", int(r["rows"]), path, timer, error=cause)
-            report.append((r["run"],) + row)
-    schema = "run string, extract string, status string, row_count bigint, path string, finished_at string, seconds double, error string"
-    return spark.createDataFrame(report, schema)
+
+def paged_source_extract(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land long runs read page by page, each with all its fields, and count
+    from the landed text how many records of a run have a value in each field."""
+    root = landing_root or scratch_dir(spark, "landing")
+    report = land_runs(spark, read_table(spark, tables_dir, "cursor_pages"), root, by_run=True)
+    parts = []
+    for group in report.where("status = 'written'").select("path", "header", "extract", "fields").distinct().collect():
+        landed = read_tsv(spark, f"{group['path']}header={group['header']}")
+        filled = [F.struct(F.lit(f).alias("field"), F.count(f"`{f}`").alias("filled")) for f in group["fields"]]
+        counts = landed.groupBy("run").agg(F.count("*").alias("records"), F.array(*filled).alias("fields"))
+        parts.append(counts.select("run", F.lit(group["extract"]).alias("extract"), "records", F.inline("fields")))
+    if not parts:
+        return spark.createDataFrame([], "run string, extract string, field string, records bigint, filled bigint")
+    return reduce(DataFrame.unionByName, parts).select("run", "extract", "field", "records", "filled")
 
 
 # Reference SQL (DuckDB, tables as views under their own names) stating

@@ -4,6 +4,7 @@ folders for jobs that must write intermediate or output tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -30,11 +31,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none -- a local test session -- the folder already
-    given to ``SparkContext.setCheckpointDir`` is used, and failing that a
-    fresh folder under the system temp dir is created and registered there,
-    so ``DataFrame.checkpoint`` and scratch tables work the same way in both
-    settings.
+    When the session has none, the folder already given to
+    ``SparkContext.setCheckpointDir`` is used. Failing that, a local session
+    gets a fresh folder under the system temp dir; on a cluster, where
+    executors could not see such a folder, it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="sluice-ckpt-")
         spark.sparkContext.setCheckpointDir(root)

@@ -54,7 +54,7 @@ def landable(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 100_000) -> int:
+def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 100_000, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` as tab-separated part files under ``path``, replacing what
     was there, and return the number of rows written.
 
@@ -63,6 +63,7 @@ def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 100_000) ->
     any one of them reads back on its own; ``max_records_per_file`` bounds
     file size (a few tens of MB of text) so that downstream multi-line
     reads, which take a whole file per task, stay parallel and small.
+    Columns of ``partition_by`` become folders instead of fields.
     """
     obs = Observation("landed")
     observed = landable(df).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -70,6 +71,7 @@ def write_tsv(df: DataFrame, path: str, max_records_per_file: int = 100_000) ->
         observed.write.mode("overwrite")
         .options(**WRITE_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(*partition_by)
         .csv(path)
     )
     return int(obs.get["rows"])
@@ -97,10 +99,11 @@ def read_tsv(
 
 
 def drop_blank_records(df: DataFrame) -> DataFrame:
-    """Rows read from text lines holding only spaces, tabs or CR (every field
-    null or blank) are not records; Spark's reader keeps them, so drop them."""
-    blank = [F.coalesce(F.col(f"`{c}`").rlike(r"^[ \t\r]*$"), F.lit(True)) for c in df.columns]
-    cond = blank[0]
-    for b in blank[1:]:
-        cond = cond & b
-    return df.where(~cond)
+    """Text lines holding only spaces or CR are not records, but Spark's reader
+    keeps them, with all of the line in the first field and nulls in the
+    others; a line of tabs reads as nulls throughout and stays."""
+    first, *others = [F.col(f"`{c}`") for c in df.columns]
+    blank = first.isNotNull() & first.rlike(r"^[ \r]*$")
+    for c in others:
+        blank = blank & c.isNull()
+    return df.where(~blank)

@@ -29,7 +29,7 @@ def relative_path(path: Column, root: str) -> Column:
     """A listed file's path relative to ``root`` (scheme and host ignored)."""
     prefix = _strip_scheme(root.rstrip("/")) + "/"
     rel = F.regexp_replace(path, _SCHEME, "")
-    return F.when(F.startswith(rel, F.lit(prefix)), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
+    return F.when(F.startswith(rel, F.lit(prefix)), F.substr(rel, F.lit(len(prefix) + 1))).otherwise(rel)
 
 
 def list_landing(spark: SparkSession, root: str, pattern: str | None = None, with_content: bool = True) -> DataFrame:

@@ -41,13 +41,11 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, table))
 
 
-def base_query(spark: SparkSession, tables_dir: str, table: str, sql: str | None = None) -> DataFrame:
-    """An entry's base query: the whole table, or Spark SQL over a view of it
-    registered under the table's name."""
-    df = read_table(spark, tables_dir, table)
-    if not sql:
-        return df
-    df.createOrReplaceTempView(table)
+def base_query(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """A base query in Spark SQL, which can join all tables of the catalog by
+    their names."""
+    for _, table in CATALOG:
+        read_table(spark, tables_dir, table).createOrReplaceTempView(table)
     return spark.sql(sql)
 
 
@@ -55,9 +53,6 @@ def catalog_frames(
     spark: SparkSession,
     tables_dir: str,
     catalog: Iterable[tuple[str, str]] = CATALOG,
-    queries: dict[str, str] | None = None,
 ) -> list[tuple[str, str, DataFrame]]:
-    """``(object, table, base DataFrame)`` for each catalog entry, in order.
-    ``queries`` maps an object name to Spark SQL replacing its base query."""
-    queries = queries or {}
-    return [(obj, table, base_query(spark, tables_dir, table, queries.get(obj))) for obj, table in catalog]
+    """``(object, table, DataFrame of the whole table)`` for each catalog entry, in order."""
+    return [(obj, table, read_table(spark, tables_dir, table)) for obj, table in catalog]

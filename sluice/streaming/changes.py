@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.clock import utc_date
+from sluice.streaming import MAX_FILE_AGE
 
 
 def changes_per_day(rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def start_changes_stream(
 ) -> StreamingQuery:
     rows = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge=MAX_FILE_AGE)
         .parquet(source_glob)
         .select("LastModifiedDate", "IsDeleted")
     )

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.clock import api_time
 from sluice.sources.results import CORE_RECORD, page_schema
+from sluice.streaming import MAX_FILE_AGE
 
 CORRUPT = "_corrupt_record"
 
@@ -32,7 +33,7 @@ def read_document_stream(spark: SparkSession, docs_glob: str, max_files_per_trig
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge=MAX_FILE_AGE)
         .json(docs_glob)
         .select("*", F.col("_metadata.file_path").alias("file"))
     )

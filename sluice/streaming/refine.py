@@ -26,8 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.paths import in_zone
 from sluice.operators.tsv_records import parse_files, select_typed
 from sluice.operators.typing import object_of_extract
+from sluice.plans.refine import ordered_union
 from sluice.sinks.parquet import PARTITION_COLUMNS, read_partitioned
 from sluice.sources.landing import relative_path, with_folders
+from sluice.streaming import MAX_FILE_AGE
 
 # Landed files sit exactly four folders below the landing root.
 DAY_FOLDER_GLOB = "*/*/*/*/*"
@@ -52,15 +54,6 @@ def _specs(names: list[str], types: dict[str, T.DataType]) -> list[tuple[str, T.
     ]
 
 
-def _ordered_union(headers: list[list[str]]) -> list[str]:
-    seen: dict[str, None] = {}
-    for header in headers:
-        for name in header:
-            if name is not None:
-                seen.setdefault(name, None)
-    return list(seen)
-
-
 def refine_batch(
     files: DataFrame,
     batch_id: int,
@@ -88,7 +81,7 @@ def refine_batch(
         headers = good.groupBy("extract").agg(F.collect_set("header").alias("headers")).collect()
         for row in headers:
             extract = row["extract"]
-            names = _ordered_union(sorted(row["headers"]))
+            names = ordered_union(sorted(row["headers"]))
             specs = _specs(names, types.get(object_of_extract(extract), {}))
             chosen = good.where(F.col("extract") == extract).select(
                 "*", F.col("day_of_month").alias("day"), F.lit(str(batch_id)).alias("batch")
@@ -123,7 +116,7 @@ def start_refine_stream(
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge=MAX_FILE_AGE)
         .load(f"{landing_root}/{DAY_FOLDER_GLOB}")
         .where(F.col("length") > 0)
     )

@@ -73,7 +73,7 @@ def test_snapshot_stream_does_not_depend_on_arrival_order(spark, tables, scratch
         half = len(rows) // 2
         for n, part in enumerate((rows[:half], rows[half:]), 1):
             spark.createDataFrame(part, pages.schema).write.parquet(f"{root}/pages/wave={n}")
-            start_snapshot_stream(spark, f"{root}/pages/*", pages.schema, f"{root}/snap", f"{root}/ckpt", buckets=4).awaitTermination()
+            start_snapshot_stream(spark, f"{root}/pages/*", pages.schema, f"{root}/snap", f"{root}/ckpt").awaitTermination()
         got = sorted(tuple(r) for r in current_snapshot(spark, f"{root}/snap").collect())
         assert got == expected
 
