@@ -22,6 +22,8 @@ from sluice.session import checkpoint_root
 PARTNERS = 16
 #: Members of a bucket that are compared in one task; twice as many for larger buckets.
 CELL = 2_000
+#: Ids up to which those that share a bucket are sent to every executor (8 bytes each).
+BROADCAST_IDS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -72,26 +74,31 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, make_similar: Callable[[]
 
 
 def _candidate_pairs(
-    members: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], least: float
+    members: DataFrame,
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    least: float,
+    first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None,
 ) -> DataFrame:
     """Distinct pairs (``a``, ``b``) worth a comparison among the members
-    (``key``, ``id``, ``mark``, and the bucket's size ``n``): each item with the
-    ``PARTNERS`` items of smaller id in its bucket whose marks are most alike.
+    (``key``, ``number``, ``id``, ``mark``, and the bucket's size ``n``): each item
+    with the ``PARTNERS`` items of smaller id in its bucket whose marks are most
+    alike. Where ``first_shared`` tells the number of the first bucket that two
+    items share, later ones leave the pair to it.
 
     Buckets of more than ``CELL`` members are dealt out in cells, one for each
     two of their parts, so that no task holds a whole one.
     """
     parts = F.ceil(F.col("n") / CELL).cast("int")
-    dealt = members.select("key", "id", "mark", F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"), parts.alias("parts"))
+    dealt = members.select("key", "number", "id", "mark", F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"), parts.alias("parts"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cells = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("id", "mark")).alias("items")
+        F.min("number").alias("number"), F.collect_list(F.struct("id", "mark")).alias("items")
     )
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             low, high = [], []
-            for cell in batch.column(0):
+            for number, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = cell.values.field(0).to_numpy()
                 order = np.argsort(ids)
                 ids, marks = ids[order], np.frombuffer(b"".join(cell.values.field(1).to_pylist()), np.uint8)
@@ -101,11 +108,13 @@ def _candidate_pairs(
                     near = np.flatnonzero(scores >= least)
                     if len(near) > PARTNERS:
                         near = near[np.argsort(-scores[near], kind="stable")[:PARTNERS]]
+                    if first_shared and len(near):
+                        near = near[first_shared(marks[near], marks[i]) >= number]
                     low += ids[near].tolist()
                     high += [ids[i]] * len(near)
             yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
-    return cells.select("items").mapInArrow(pair, "a long, b long").where("a < b").distinct()
+    return cells.select("number", "items").mapInArrow(pair, "a long, b long").where("a < b").distinct()
 
 
 def similar_classes(
@@ -114,19 +123,27 @@ def similar_classes(
     score: Callable[[np.ndarray, np.ndarray], np.ndarray],
     least: float,
     make_similar: Callable[[], Callable[[bytes, bytes], bool]],
+    first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Classes of items that are linked by similar pairs: ``id`` and ``class``
     (its smallest id) of every item that is similar to another one.
 
-    ``buckets`` has a row (``key``, ``id``) for each bucket of an item, and
-    ``texts`` every item's ``id`` (an integer), ``text`` and ``mark`` (binary, of
-    the same length for all). ``score`` tells how alike several marks are to
+    ``buckets`` has a row (``key``, ``number``, ``id``) for each bucket of an
+    item, and ``texts`` every item's ``id`` (an integer) and ``text`` (binary).
+    ``marks`` has the ``mark`` of every id (binary, of the same length for all);
+    without it, ``texts`` has them. Rows may be repeated in all but ``marks``. ``score`` tells how alike several marks are to
     one; from ``least`` on, two texts may be similar. ``make_similar`` runs once
     per task and returns the function that decides it from the texts.
     """
     checkpoint_root(buckets.sparkSession)
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(sizes, "key").checkpoint()
-    held = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    pairs = _candidate_pairs(members.join(held.select("id", "mark"), "id"), score, least)
+    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = buckets.join(shared.select("key"), "key").distinct().checkpoint()
+    ids = members.select("id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    held = texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    marked = members.join(sizes, "key").join(held.select("id", "mark") if marks is None else marks, "id")
+    pairs = _candidate_pairs(marked, score, least, first_shared)
     return components(_similar_pairs(pairs, held, make_similar))

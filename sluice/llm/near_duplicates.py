@@ -158,15 +158,17 @@ def near_duplicate_classes(
     # Texts with the same words count once from here on.
     same = signed.where("a is not null and id is not null").groupBy("a", "b").agg(F.min("id").alias("first"))
     firsts = signed.join(same, ["a", "b"]).where("id = first").select("id", "bands", "mark").dropDuplicates(["id"])
-    buckets = firsts.select("id", F.explode("bands").alias("key"))
+    buckets = firsts.select("id", F.posexplode("bands").alias("number", "key"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     # The share of equal places estimates the similarity, with a deviation of less than 0.04.
     classes = similar_classes(
         buckets,
-        texts.join(firsts.select("id", "mark"), "id"),
+        texts,
         lambda marks, one: (marks == one).mean(axis=1),
         similarity - 0.12,
         lambda: _comparer(shingle, similarity),
+        lambda marks, one: (marks == one).reshape(len(marks), BANDS, BAND).all(axis=2).argmax(axis=1),
+        firsts.select("id", "mark"),
     )
     return (
         signed.select("id", "a", "b")

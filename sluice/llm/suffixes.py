@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +148,7 @@ def _sorted_runs(found: list[tuple[bytes, int, int, int]], buckets: int) -> Iter
             "bucket": bucket,
             "prefixes": np.array(prefixes, np.uint32).tobytes(),
             "sizes": np.array(sizes, np.uint32).tobytes(),
-            "rests": b"".join(rests),
+            "rests": zstandard.compress(b"".join(rests)),
             "places": np.array(places, np.int64).tobytes(),
             "repeated": np.array(repeated, np.int64).tobytes(),
         }
@@ -159,9 +160,9 @@ def _merge_bucket(rows: pa.Table, length: int) -> list[tuple[int, int, int]]:
     for row in rows.to_pylist():
         prefixes = np.frombuffer(row["prefixes"], np.uint32).tolist()
         ends = np.cumsum(np.frombuffer(row["sizes"], np.uint32), dtype=np.int64).tolist()
-        strings, text, start = [], b"", 0
+        strings, rests, text, start = [], zstandard.decompress(row["rests"]), b"", 0
         for prefix, end in zip(prefixes, ends):
-            text = text[:prefix] + row["rests"][start:end]
+            text = text[:prefix] + rests[start:end]
             strings.append(text)
             start = end
         runs.append((strings, prefixes))
@@ -282,9 +283,11 @@ def without_repeated_strings(
                 names=["id", "n_bytes", "spans", "kept"],
             )
 
+    # Rows without an id join nothing. Kept apart, they let Spark use one shuffle
+    # of the texts both for finding strings and for removing them.
+    joined = docs.where("id is not null").join(strings, "id", "left").select("id", "text", "strings")
     return (
-        docs.join(strings, "id", "left")
-        .select("id", "text", "strings")
+        joined.unionByName(docs.where("id is null"), allowMissingColumns=True)
         .mapInArrow(remove, "id long, n_bytes long, spans array<struct<start long, end long>>, kept binary")
         .withColumnRenamed("id", id_col)
     )
