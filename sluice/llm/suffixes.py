@@ -119,6 +119,14 @@ def merged(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int
             node //= 2
 
 
+def joined(places: np.ndarray) -> np.ndarray:
+    """Places (id, first and last start) in order, with those that touch as one."""
+    places = places[np.lexsort((places[:, 1], places[:, 0]))]
+    doc, first, last = places.T
+    begins = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (first[1:] > last[:-1] + 1)))
+    return np.column_stack([doc[begins], first[begins], np.maximum.reduceat(last, begins)]) if len(places) else places
+
+
 _RUN_SCHEMA = "bucket long, prefixes binary, sizes binary, rests binary, places binary, repeated binary"
 
 
@@ -128,14 +136,14 @@ def _sorted_runs(found: list[tuple[bytes, int, int, int]], buckets: int) -> Iter
     earliest stays; the strings of the others are repeated."""
     runs: dict[int, tuple[list, ...]] = {}
     before: dict[int, bytes] = {}
-    last, kept = None, None
+    last, kept, copies = None, None, []
     for suffix, *place in sorted(found):
         bucket = int.from_bytes(suffix[:8], "little") % buckets
-        prefixes, sizes, rests, places, repeated = runs.setdefault(bucket, ([], [], [], [], []))
         if suffix == last:
             if place != kept:
-                repeated += place
+                copies.append(place)
             continue
+        prefixes, sizes, rests, places = runs.setdefault(bucket, ([], [], [], []))
         prefix = common_prefix(before.get(bucket, b""), suffix)
         prefixes.append(prefix)
         sizes.append(len(suffix) - prefix)
@@ -143,20 +151,22 @@ def _sorted_runs(found: list[tuple[bytes, int, int, int]], buckets: int) -> Iter
         places += place
         before[bucket] = last = suffix
         kept = place
-    for bucket, (prefixes, sizes, rests, places, repeated) in runs.items():
+    repeated = joined(np.array(copies, np.int64).reshape(-1, 3))
+    share = repeated[:, 0] % max(1, len(runs))
+    for k, (bucket, (prefixes, sizes, rests, places)) in enumerate(runs.items()):
         yield {
             "bucket": bucket,
             "prefixes": np.array(prefixes, np.uint32).tobytes(),
             "sizes": np.array(sizes, np.uint32).tobytes(),
             "rests": zstandard.compress(b"".join(rests)),
             "places": np.array(places, np.int64).tobytes(),
-            "repeated": np.array(repeated, np.int64).tobytes(),
+            "repeated": repeated[share == k].tobytes(),
         }
 
 
-def _merge_bucket(rows: pa.Table, length: int) -> list[tuple[int, int, int]]:
+def _merge_bucket(rows: pa.Table, length: int) -> np.ndarray:
     """Repeated strings among the runs of a bucket: id, first and last start."""
-    runs, where, out = [], [], []
+    runs, where, known, out = [], [], [], []
     for row in rows.to_pylist():
         prefixes = np.frombuffer(row["prefixes"], np.uint32).tolist()
         ends = np.cumsum(np.frombuffer(row["sizes"], np.uint32), dtype=np.int64).tolist()
@@ -167,7 +177,7 @@ def _merge_bucket(rows: pa.Table, length: int) -> list[tuple[int, int, int]]:
             start = end
         runs.append((strings, prefixes))
         where.append(np.frombuffer(row["places"], np.int64).reshape(-1, 3).tolist())
-        out += np.frombuffer(row["repeated"], np.int64).reshape(-1, 3).tolist()
+        known.append(np.frombuffer(row["repeated"], np.int64).reshape(-1, 3))
 
     def settle(group: list[tuple[bytes, list[int]]]) -> None:
         """Suffixes with the same anchor, all different: compare their strings."""
@@ -194,7 +204,7 @@ def _merge_bucket(rows: pa.Table, length: int) -> list[tuple[int, int, int]]:
             group = []
         group.append((text, place))
     settle(group)
-    return out
+    return joined(np.concatenate([*known, np.array(out, np.int64).reshape(-1, 3)]))
 
 
 def repeated_strings(
@@ -247,11 +257,17 @@ def repeated_strings(
         yield pa.RecordBatch.from_pylist(list(_sorted_runs(found, buckets)), schema)
 
     def merge(rows: pa.Table) -> pa.Table:
-        columns = list(zip(*_merge_bucket(rows, length))) or [(), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("id", "first", "last"), columns)})
+        return pa.table(dict(zip(("id", "first", "last"), map(pa.array, _merge_bucket(rows, length).T))))
+
+    # Of equal texts only the first needs a look: all strings of the others are repeated.
+    sizes = docs.select("id", F.octet_length("text").alias("size"), F.md5("text").alias("digest")).where(F.col("size") >= length)
+    firsts = sizes.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    copies = sizes.join(firsts, "digest").where("id > low").select("id", F.lit(0).cast("long").alias("first"), (F.col("size") - length).cast("long").alias("last"))
 
+    wanted = wanted.join(copies, "id", "left_anti")
     runs = docs.join(wanted, "id").select("id", "text", "some", "many").mapInArrow(cut, _RUN_SCHEMA)
-    return runs.groupBy("bucket").applyInArrow(merge, "id long, first long, last long").withColumnRenamed("id", id_col)
+    found = runs.groupBy("bucket").applyInArrow(merge, "id long, first long, last long")
+    return found.unionByName(copies).withColumnRenamed("id", id_col)
 
 
 def without_repeated_strings(
