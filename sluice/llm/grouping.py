@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.texts import per_text
 from sluice.session import checkpoint_root
 
 #: Partners of an item in each of its buckets.
@@ -120,19 +121,19 @@ def _candidate_pairs(
 def similar_classes(
     buckets: DataFrame,
     texts: DataFrame,
+    marks: DataFrame | Callable[[bytes], bytes],
     score: Callable[[np.ndarray, np.ndarray], np.ndarray],
     least: float,
     make_similar: Callable[[], Callable[[bytes, bytes], bool]],
     first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Classes of items that are linked by similar pairs: ``id`` and ``class``
     (its smallest id) of every item that is similar to another one.
 
     ``buckets`` has a row (``key``, ``number``, ``id``) for each bucket of an
     item, and ``texts`` every item's ``id`` (an integer) and ``text`` (binary).
-    ``marks`` has the ``mark`` of every id (binary, of the same length for all);
-    without it, ``texts`` has them. Rows may be repeated in all but ``marks``. ``score`` tells how alike several marks are to
+    ``marks`` has the ``mark`` of every id (binary, of the same length for all)
+    or makes it from a text. Rows may be repeated in all but ``marks``. ``score`` tells how alike several marks are to
     one; from ``least`` on, two texts may be similar. ``make_similar`` runs once
     per task and returns the function that decides it from the texts.
     """
@@ -144,6 +145,7 @@ def similar_classes(
         ids = F.broadcast(ids)
     held = texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
-    marked = members.join(sizes, "key").join(held.select("id", "mark") if marks is None else marks, "id")
-    pairs = _candidate_pairs(marked, score, least, first_shared)
+    if callable(marks):
+        marks = per_text(held, "mark binary", lambda make=marks: lambda batch: ((make(t),) for t in batch), "id")
+    pairs = _candidate_pairs(members.join(sizes, "key").join(marks, "id"), score, least, first_shared)
     return components(_similar_pairs(pairs, held, make_similar))

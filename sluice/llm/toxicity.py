@@ -66,11 +66,11 @@ class FactorizationMachine:
         least_share: float = 0.003,
         rate: float = 0.05,
         decay: float = 1e-3,
-        epochs: int = 10,
+        steps: int = 600,
         batch: int = 256,
     ) -> FactorizationMachine:
-        """Fit to labels 0 and 1 by adaptive gradient steps. Terms in fewer
-        than ``least_share`` of the texts (3 at least) are left out."""
+        """Fit to labels 0 and 1 by adaptive gradient steps on ``batch`` texts
+        each. Terms in fewer than ``least_share`` of the texts (3 at least) are left out."""
         seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *texts]), minlength=SLOTS)
         kept = np.flatnonzero(seen >= max(3, least_share * len(texts)))
         n = len(kept)
@@ -83,19 +83,20 @@ class FactorizationMachine:
         model = cls(float(np.log(share / (1 - share))), rows, weights)
         texts = [(r := rows[t])[r < n] for t in texts]
         past = np.full_like(weights, 1e-2)
-        for _ in range(epochs):
-            order = rng.permutation(len(texts))
-            for at in range(0, len(order), batch):
-                some = order[at : at + batch]
-                p, flat, sizes, own, sums = model._sums([texts[i] for i in some])
-                error = np.repeat((p - labels[some]).astype(np.float32), sizes)
-                step = [np.bincount(flat, error, minlength=n + 1)]
-                for j in range(1, factors + 1):
-                    step.append(np.bincount(flat, error * (np.repeat(sums[:, j], sizes) - own[:, j]), minlength=n + 1))
-                slope = np.stack(step, axis=1).astype(np.float32) / len(some) + decay * weights
-                slope[n] = 0
-                past += slope**2
-                weights -= rate * slope / np.sqrt(past)
+        order = np.zeros(0, np.int64)
+        for _ in range(steps):
+            if not len(order):
+                order = rng.permutation(len(texts))
+            some, order = order[:batch], order[batch:]
+            p, flat, sizes, own, sums = model._sums([texts[i] for i in some])
+            error = np.repeat((p - labels[some]).astype(np.float32), sizes)
+            step = [np.bincount(flat, error, minlength=n + 1)]
+            for j in range(1, factors + 1):
+                step.append(np.bincount(flat, error * (np.repeat(sums[:, j], sizes) - own[:, j]), minlength=n + 1))
+            slope = np.stack(step, axis=1).astype(np.float32) / len(some) + decay * weights
+            slope[n] = 0
+            past += slope**2
+            weights -= rate * slope / np.sqrt(past)
         return model
 
 
