@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.clock import instant_lit, local_midnight, utc_date
 from sluice.functions.periods import apply_period, extract_name
@@ -124,6 +125,20 @@ LEFT JOIN crm_users u ON t.OwnerId = u.Id
 """
 
 
+#: The same selection in DuckDB's SQL, empty text as null, for tests.
+RECENT_SURVEY_RESULTS_SQL = """
+SELECT a.Id, nullif(a.QuestionCode, '') AS QuestionCode, a.Score, nullif(a.AnswerText, '') AS AnswerText, a.LastModifiedDate,
+       nullif(t.Subject, '') AS TaskSubject, nullif(c.LastName, '') AS ContactLastName, nullif(o.Name, '') AS AccountName,
+       nullif(u.Username, '') AS OwnerUsername
+FROM crm_answers a
+LEFT JOIN crm_tasks t ON a.TaskId = t.Id
+LEFT JOIN crm_contacts c ON t.WhoId = c.Id
+LEFT JOIN crm_accounts o ON c.AccountId = o.Id
+LEFT JOIN crm_users u ON t.OwnerId = u.Id
+WHERE a.LastModifiedDate >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND a.LastModifiedDate < TIMESTAMPTZ '2024-06-20 00:00:00+00'
+"""
+
+
 def survey_result_extract(
     spark: SparkSession,
     tables_dir: str,
@@ -159,7 +174,7 @@ def land_by_months(df: DataFrame, root: str, column: str = "CreatedDate") -> Dat
     month = F.date_format(F.trunc(utc_date(F.col(column)), "month"), "yyyy-MM-dd")
     rows = landable(df)
     write_tsv(rows.withColumn("month", month), root, partition_by=("month",))
-    landed = read_tsv(spark, root, rows.schema.add("month", "string"))
+    landed = read_tsv(spark, root, T.StructType([*rows.schema.fields, T.StructField("month", T.StringType())]))
     sides = rows.select("Id", month.alias("month"), _digest(rows).alias("digest"), F.lit(1).alias("s"), F.lit(0).alias("l")).unionByName(
         landed.select("Id", "month", _digest(landed.drop("month")).alias("digest"), F.lit(0).alias("s"), F.lit(1).alias("l"))
     )

@@ -13,13 +13,13 @@ to a sort-merge join whose hot partition AQE splits.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.clock import instant_lit, utc_date
+from sluice.functions.clock import instant_lit, local_midnight, utc_date
 from sluice.plans import REPORT_AS_OF
 from sluice.session import scratch_dir
 from sluice.sources.tables import CATALOG, catalog_frames, read_table
@@ -92,7 +92,10 @@ def daily_change_volume(
     the requested days, joined on (object, day).
     """
     parts = []
+    start, end = instant_lit(local_midnight(first)), instant_lit(local_midnight(last + timedelta(days=1)))
+    recent = lambda c: (F.col(c) >= start) & (F.col(c) < end)
     for obj, _table, df in catalog_frames(spark, tables_dir, CATALOG):
+        df = df.where(recent("CreatedDate") | recent("LastModifiedDate"))  # reaches the scan
         created_day = utc_date(F.col("CreatedDate"))
         modified_day = utc_date(F.col("LastModifiedDate"))
         deleted = F.col("IsDeleted").eqNullSafe(True) if "IsDeleted" in df.columns else F.lit(False)

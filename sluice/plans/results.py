@@ -220,7 +220,7 @@ def page_chain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete, broken by a missing page or looping."""
     pages = result_pages(spark, tables_dir)
     walk, nodes = walk_chains(pages)
-    first = pages.dropDuplicates(["locator"]).select(F.col("locator").alias("run"), "extract", "run_at")
+    first = pages.select(F.col("locator").alias("run"), "extract", "run_at").dropDuplicates(["run"])
     return chain_status(walk, nodes).join(first, ["run"]).select(
         "run", "extract", "run_at", "pages", "duplicate_exports", "status"
     )
@@ -232,12 +232,11 @@ def reconcile_total_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = result_pages(spark, tables_dir)
     walk, nodes = walk_chains(pages)
     reached = reached_pages(pages, walk, nodes)
-    received = reached.groupBy("run").agg(F.sum(record_count(F.col("records"))).cast("bigint").alias("received"))
-    ids = explode_records(reached, ["Id"], keep=("run",)).groupBy("run").agg(
-        F.countDistinct("Id").cast("bigint").alias("distinct_ids")
+    counts = explode_records(reached, ["Id"], keep=("run",)).groupBy("run").agg(
+        F.count("*").alias("received"), F.countDistinct("Id").alias("distinct_ids")
     )
-    first = pages.dropDuplicates(["locator"]).select(F.col("locator").alias("run"), "extract", F.col("totalSize").alias("reported"))
-    out = walk.select("run").distinct().join(first, ["run"]).join(received, ["run"], "left").join(ids, ["run"], "left")
+    first = pages.select(F.col("locator").alias("run"), "extract", F.col("totalSize").alias("reported")).dropDuplicates(["run"])
+    out = walk.where("position = 0").select("run").join(first, ["run"]).join(counts, ["run"], "left")
     return out.select(
         "run",
         "extract",
@@ -509,3 +508,16 @@ fields AS (SELECT r.run, r.position, unnest(json_keys(rec)) AS field
 firsts AS (SELECT run, field, min(position) AS first_position FROM fields GROUP BY run, field)
 SELECT f.run, n.extract, f.field, f.first_position::INT AS first_position FROM firsts f JOIN nodes n ON n.locator = f.run WHERE f.first_position > 0
 """
+
+LAKE_DIFFERENCES_SQL = r"""
+WITH recs AS (SELECT regexp_replace(regexp_replace(extract, '^query_', ''), '_(FULL|DELETED|YESTERDAY|TODAY|LAST_N_DAYS|THIS_WEEK|LAST_WEEK|THIS_MONTH|LAST_MONTH)$', '') AS object,
+      unnest(json_transform(records, '[{"Id":"VARCHAR","LastModifiedDate":"VARCHAR"}]')) AS r FROM result_pages),
+    lake AS (SELECT object, r.Id AS Id, max(try_strptime(r.LastModifiedDate, ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z'])) AS changed
+      FROM recs WHERE object IN ('contact', 'account', 'survey_answer') GROUP BY ALL),
+    held AS (SELECT 'contact' AS object, Id, LastModifiedDate AS changed FROM crm_contacts
+      UNION ALL SELECT 'account', Id, LastModifiedDate FROM crm_accounts UNION ALL SELECT 'survey_answer', Id, LastModifiedDate FROM crm_answers),
+    both AS (SELECT coalesce(l.object, h.object) AS object, coalesce(l.Id, h.Id) AS Id, CASE WHEN l.Id IS NULL THEN 'missing' WHEN h.Id IS NULL THEN 'gone'
+        WHEN h.changed > l.changed THEN 'stale' WHEN h.changed < l.changed THEN 'ahead' END AS status, l.changed AS lake_modified, h.changed AS source_modified
+      FROM lake l FULL JOIN held h ON l.object = h.object AND l.Id = h.Id)
+SELECT * FROM both WHERE status IS NOT NULL
+"""

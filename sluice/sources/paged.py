@@ -10,9 +10,10 @@ simply starts its chain again. Page fetching is the caller's: any callable
 there is no such page. It must be importable where tasks run.
 
 A chain stops after a done page, at a locator the fetcher does not know, or
-at a locator already visited in the run. Records come back with their
-times as service text; :func:`read_paged` turns them into instants with
-Spark's own functions.
+at a locator already visited in the run. Each page is handed to Spark as it
+comes, its records as JSON text with every field the service sent;
+:func:`read_paged` turns the fields asked for into columns, and
+:func:`sluice.plans.results.land_runs` lands them all.
 """
 
 from __future__ import annotations
@@ -21,14 +22,27 @@ import json
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from sluice.functions.clock import api_time
+from sluice.operators.records import explode_records
 
-PAGED_SCHEMA = (
-    "run string, position int, Id string, IsDeleted boolean, LastModifiedDate string, CreatedDate string"
+PAGE_SCHEMA = (
+    "run string, position int, locator string, totalSize bigint, done boolean, nextRecordsUrl string, records string"
+)
+
+
+_ARROW = pa.schema(
+    [
+        ("run", pa.string()),
+        ("position", pa.int32()),
+        ("locator", pa.string()),
+        ("totalSize", pa.int64()),
+        ("done", pa.bool_()),
+        ("nextRecordsUrl", pa.string()),
+        ("records", pa.string()),
+    ]
 )
 
 
@@ -38,28 +52,19 @@ class RunPartition(InputPartition):
         self.start = start
 
 
-def follow(fetch: Callable[[str], dict | None], start: str) -> Iterator[tuple]:
-    """Rows of one run, page by page in chain order."""
+def follow(fetch: Callable[[str], dict | None], start: str) -> Iterator[pa.RecordBatch]:
+    """One run's pages in chain order, a batch each."""
     seen: set[str] = set()
     locator, position = start, 0
-    while locator is not None and locator not in seen:
-        page = fetch(locator)
-        if page is None:
-            return
+    while locator is not None and locator not in seen and (page := fetch(locator)) is not None:
         seen.add(locator)
-        for rec in page.get("records") or []:
-            deleted = rec.get("IsDeleted")
-            yield (
-                start,
-                position,
-                rec.get("Id"),
-                deleted if isinstance(deleted, bool) else None,
-                rec.get("LastModifiedDate"),
-                rec.get("CreatedDate"),
-            )
-        if page.get("done"):
+        done, following = bool(page.get("done")), page.get("nextRecordsUrl")
+        records = json.dumps(page.get("records") or [], ensure_ascii=False)
+        row = (start, position, locator, page.get("totalSize"), done, following, records)
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW.types)], schema=_ARROW)
+        if done:
             return
-        locator, position = page.get("nextRecordsUrl"), position + 1
+        locator, position = following, position + 1
 
 
 def paged_source(fetch: Callable[[str], dict | None], name: str = "paged_results") -> type[DataSource]:
@@ -83,7 +88,7 @@ def paged_source(fetch: Callable[[str], dict | None], name: str = "paged_results
             return name
 
         def schema(self):
-            return PAGED_SCHEMA
+            return PAGE_SCHEMA
 
         def reader(self, schema):
             return _Reader(self.options)
@@ -91,16 +96,22 @@ def paged_source(fetch: Callable[[str], dict | None], name: str = "paged_results
     return PagedResults
 
 
-def read_paged(spark: SparkSession, fetch: Callable[[str], dict | None], starts: list[str], name: str = "paged_results") -> DataFrame:
-    """Records of every run in ``starts`` read through their cursors, one
-    partition per run, with record times as instants."""
+def read_pages(spark: SparkSession, fetch: Callable[[str], dict | None], starts: list[str], name: str = "paged_results") -> DataFrame:
+    """The pages of every run in ``starts``, read through their cursors, one
+    partition per run."""
     spark.dataSource.register(paged_source(fetch, name))
-    rows = spark.read.format(name).option("starts", json.dumps(list(starts))).load()
-    return rows.select(
-        "run", "position", "Id", "IsDeleted",
-        api_time(F.col("LastModifiedDate")).alias("LastModifiedDate"),
-        api_time(F.col("CreatedDate")).alias("CreatedDate"),
-    )
+    return spark.read.format(name).option("starts", json.dumps(list(starts))).load()
+
+
+def read_paged(
+    spark: SparkSession,
+    fetch: Callable[[str], dict | None],
+    starts: list[str],
+    fields: tuple[str, ...] = ("Id", "IsDeleted", "LastModifiedDate", "CreatedDate"),
+) -> DataFrame:
+    """Records of every run in ``starts`` with the named fields, record times
+    as instants."""
+    return explode_records(read_pages(spark, fetch, starts), list(fields), keep=("run", "position"))
 
 
 class FolderFetcher:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from sluice.operators.chains import chain_status, reached_pages, walk_chains
-from sluice.operators.records import explode_records, union_pages_by_fields
+from sluice.operators.records import RECORD_TYPES, explode_records
 
 SCHEMA = "locator string, extract string, run_at timestamp, totalSize bigint, done boolean, nextRecordsUrl string, records string"
 RUN_AT = datetime(2024, 6, 19, 6, tzinfo=timezone.utc)
@@ -105,8 +105,8 @@ def test_random_chains(spark):
 def test_paged_read_equals_whole_read_of_reached_pages(spark):
     rows = random_chains(7)
     pages = spark.createDataFrame(rows, SCHEMA)
-    walk, _ = walk_chains(pages)
-    paged = explode_records(reached_pages(pages, walk), ["Id"], keep=("locator",))
+    walk, nodes = walk_chains(pages)
+    paged = explode_records(reached_pages(pages, walk, nodes), ["Id"], keep=("locator",))
     reached = {loc for seen, _ in sequential_walk(rows).values() for loc in seen}
     firsts = {}
     for r in rows:
@@ -117,7 +117,7 @@ def test_paged_read_equals_whole_read_of_reached_pages(spark):
 
 def test_union_by_field_name_fills_missing_fields(spark):
     pages = spark.createDataFrame(hand_made(), SCHEMA)
-    rows = union_pages_by_fields(pages).collect()
+    rows = explode_records(pages, list(RECORD_TYPES)).collect()
     assert "attributes" not in rows[0].asDict()
     zips = sorted((r["MailingPostalCode"] or "") for r in rows if r["Id"] == "0C3000000000000003")
     assert zips == ["", "", "00123", "00123"]
@@ -143,9 +143,9 @@ def test_cursor_source_reads_each_run_in_its_own_partition(spark, scratch):
     assert paged.rdd.getNumPartitions() == len(starts)
     got = sorted((r["run"], r["position"], r["Id"]) for r in paged.collect())
     pages = spark.createDataFrame(rows, SCHEMA)
-    walk, _ = walk_chains(pages)
+    walk, nodes = walk_chains(pages)
     want = sorted(
         (r["run"], r["position"], r["Id"])
-        for r in explode_records(reached_pages(pages, walk), ["Id"], keep=("run", "position")).collect()
+        for r in explode_records(reached_pages(pages, walk, nodes), ["Id"], keep=("run", "position")).collect()
     )
     assert got == want

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sluice.plans import landing, periods, quality, results
+from sluice.plans import catchup, landing, periods, quality, results
 from tests.oracle import assert_same
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (results.schema_drift_report, results.LATE_FIELDS_SQL),
     (periods.period_counts_matrix, periods.PERIOD_COUNTS_SQL),
     (quality.daily_change_volume, quality.DAILY_VOLUME_SQL),
+    (results.lake_source_audit, results.LAKE_DIFFERENCES_SQL),
+    (catchup.survey_result_extract, catchup.RECENT_SURVEY_RESULTS_SQL),
 ]
 
 
