@@ -516,8 +516,8 @@ WITH recs AS (SELECT regexp_replace(regexp_replace(extract, '^query_', ''), '_(F
       FROM recs WHERE object IN ('contact', 'account', 'survey_answer') GROUP BY ALL),
     held AS (SELECT 'contact' AS object, Id, LastModifiedDate AS changed FROM crm_contacts
       UNION ALL SELECT 'account', Id, LastModifiedDate FROM crm_accounts UNION ALL SELECT 'survey_answer', Id, LastModifiedDate FROM crm_answers),
-    both AS (SELECT coalesce(l.object, h.object) AS object, coalesce(l.Id, h.Id) AS Id, CASE WHEN l.Id IS NULL THEN 'missing' WHEN h.Id IS NULL THEN 'gone'
+    compared AS (SELECT coalesce(l.object, h.object) AS object, coalesce(l.Id, h.Id) AS Id, CASE WHEN l.Id IS NULL THEN 'missing' WHEN h.Id IS NULL THEN 'gone'
         WHEN h.changed > l.changed THEN 'stale' WHEN h.changed < l.changed THEN 'ahead' END AS status, l.changed AS lake_modified, h.changed AS source_modified
       FROM lake l FULL JOIN held h ON l.object = h.object AND l.Id = h.Id)
-SELECT * FROM both WHERE status IS NOT NULL
+SELECT * FROM compared WHERE status IS NOT NULL
 """

@@ -99,11 +99,10 @@ def read_tsv(
 
 
 def drop_blank_records(df: DataFrame) -> DataFrame:
-    """Text lines holding only spaces or CR are not records, but Spark's reader
-    keeps them, with all of the line in the first field and nulls in the
-    others; a line of tabs reads as nulls throughout and stays."""
-    first, *others = [F.col(f"`{c}`") for c in df.columns]
-    blank = first.isNotNull() & first.rlike(r"^[ \r]*$")
-    for c in others:
-        blank = blank & c.isNull()
+    """Leave out rows without any text. Spark's reader turns a blank line into a
+    row of nulls, which cannot be told from a line of empty fields; jobs that
+    must keep the latter parse files with ``sluice.operators.tsv_records``."""
+    blank = F.lit(True)
+    for c in df.columns:
+        blank = blank & F.coalesce(F.col(f"`{c}`").rlike(r"^[ \t\r]*$"), F.lit(True))
     return df.where(~blank)
