@@ -104,8 +104,11 @@ def _scanner(templates, phrases, min_run: int, max_gap: int, min_coverage: float
     first_phrase = len(templates)
     machine = Automaton.of(sequences)
     step, link, length, ends = machine.step, machine.link, machine.length, machine.ends
-    #: Phrases that end wherever a state is reached with enough words.
-    whole = [[k for k, end in where if k >= first_phrase and end == len(sequences[k])] for where in ends]
+    #: Phrases that end wherever a state is reached with enough words: its own, and
+    #: those of the shorter runs that end there too.
+    whole = [[k for k, end in where if k >= first_phrase and end == len(sequences[k]) == size] for where, size in zip(ends, length)]
+    for state in sorted(range(1, len(length)), key=length.__getitem__):
+        whole[state] += whole[link[state]]
     runs = [[(k, end) for k, end in where if k < first_phrase] for where in ends]
 
     def scan(text: bytes):
