@@ -164,11 +164,10 @@ def near_duplicate_classes(
     classes = similar_classes(
         buckets,
         texts,
-        firsts.select("id", "mark"),
+        firsts.select("id", "mark", F.col("bands").alias("keys")),
         lambda marks, one: (marks == one).mean(axis=1),
         similarity - 0.12,
         lambda: _comparer(shingle, similarity),
-        lambda marks, one: (marks == one).reshape(len(marks), BANDS, BAND).all(axis=2).argmax(axis=1),
     )
     return (
         signed.select("id", "a", "b")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from sluice.llm import chunks, grouping, suffixes
+from sluice.llm import chunks, grouping, near_duplicates, suffixes
 from sluice.llm.chunks import cut, repeated_passages
 from sluice.llm.decontamination import contained_items
 from sluice.llm.grouping import components
@@ -104,6 +104,21 @@ def test_near_duplicates_are_the_classes_of_all_similar_pairs(spark, monkeypatch
     assert {r["doc_id"]: r["class_id"] for r in rows} == classes_of(pairs, texts)
 
 
+def test_bands_that_only_seem_equal_hide_no_pair(spark):
+    """Marks of one byte agree by chance in a band before the first that two texts share."""
+    sign = near_duplicates._signer(near_duplicates.SHINGLE)
+    for seed in itertools.count():
+        words = prose(100, seed)
+        texts = [" ".join(words), " ".join(words[:-10] + prose(10, -seed - 1))]
+        (*_, keys, marks), (*_, other_keys, other_marks) = sign(t.encode() for t in texts)
+        seem = [marks[k : k + 5] == other_marks[k : k + 5] for k in range(0, len(marks), 5)]
+        shared = [a == b for a, b in zip(keys, other_keys)]
+        if any(shared) and seem.index(True) < shared.index(True):
+            break
+    rows = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+
+
 def test_banded_distance_and_shared_segments():
     rng = random.Random(3)
     for _ in range(3000):
