@@ -5,6 +5,9 @@ bucket would cost the square of its size. Instead, short marks of fixed length
 are compared within the bucket, and each item is paired with the few earlier
 ones most like it. In a group of near copies every item but the first thus has
 a partner before it, so the group hangs together with a few pairs per member.
+Where an item had more candidates than that, those that are still in another
+class follow in further rounds, until none is left: the classes are those of a
+comparison of all candidates.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from sluice.llm.texts import per_text
 from sluice.session import checkpoint_root
 
-#: Partners of an item in each of its buckets.
-PARTNERS = 16
+#: Partners of an item in each of its buckets in the first round, and how many
+#: times more there are in every further one.
+PARTNERS, MORE = 4, 8
 #: Members of a bucket that are compared in one task; twice as many for larger buckets.
 CELL = 2_000
 #: Ids up to which those that share a bucket are sent to every executor (8 bytes each).
@@ -74,48 +78,68 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, make_similar: Callable[[]
     return both.mapInArrow(keep, both.select("a", "b").schema)
 
 
-def _candidate_pairs(
-    members: DataFrame,
-    score: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    least: float,
-    first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None,
-) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) worth a comparison among the members
-    (``key``, ``number``, ``id``, ``mark``, and the bucket's size ``n``): each item
-    with the ``PARTNERS`` items of smaller id in its bucket whose marks are most
-    alike. Where ``first_shared`` tells the number of the first bucket that two
-    items share, later ones leave the pair to it.
+#: What tells the cells of all buckets apart.
+_CELL = ["key", "number", "i", "j"]
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Members of buckets (``key``, ``number``, ``id``) by cell.
 
     Buckets of more than ``CELL`` members are dealt out in cells, one for each
     two of their parts, so that no task holds a whole one.
     """
     parts = F.ceil(F.col("n") / CELL).cast("int")
-    dealt = members.select("key", "number", "id", "mark", F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"), parts.alias("parts"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    dealt = members.join(sizes, "key").select("key", "number", "id", F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"), parts.alias("parts"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.min("number").alias("number"), F.collect_list(F.struct("id", "mark")).alias("items")
-    )
+    return dealt.select("key", "number", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+
+
+def _candidate_pairs(
+    cells: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], least: float, most: int
+) -> DataFrame:
+    """Pairs (``a``, ``b``) worth a comparison among the members of each cell
+    (with ``class``, ``mark`` and ``keys``): each item with the ``most`` items of
+    smaller id and another class whose marks are most alike. Pairs that share an
+    earlier bucket, by its key, are left to that one. A cell in which an item
+    has more candidates also gives a row with its name and no pair.
+    """
+    grouped = cells.groupBy(_CELL).agg(F.collect_list(F.struct("id", "class", "mark", F.expr("slice(keys, 1, number)"))).alias("items"))
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            low, high = [], []
-            for number, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = cell.values.field(0).to_numpy()
+            low, high, cut = [], [], []
+            for row, cell in enumerate(batch.column("items")):
+                ids, classes = (cell.values.field(k).to_numpy() for k in (0, 1))
                 order = np.argsort(ids)
-                ids, marks = ids[order], np.frombuffer(b"".join(cell.values.field(1).to_pylist()), np.uint8)
-                marks = marks.reshape(len(ids), -1)[order]
+                ids, classes = ids[order], classes[order]
+                marks = np.frombuffer(b"".join(cell.values.field(2).to_pylist()), np.uint8).reshape(len(ids), -1)[order]
+                keys = cell.values.field(3).flatten().to_numpy().reshape(len(ids), batch.column("number")[row].as_py())[order]
+                more = False
                 for i in range(1, len(ids)):
-                    scores = score(marks[:i], marks[i])
-                    near = np.flatnonzero(scores >= least)
-                    if len(near) > PARTNERS:
-                        near = near[np.argsort(-scores[near], kind="stable")[:PARTNERS]]
-                    if first_shared and len(near):
-                        near = near[first_shared(marks[near], marks[i]) >= number]
+                    near = np.flatnonzero(classes[:i] != classes[i])
+                    if not len(near):
+                        continue
+                    scores = score(marks[:i] if len(near) == i else marks[near], marks[i])
+                    near, scores = near[scores >= least], scores[scores >= least]
+                    if len(near) > most:
+                        near, more = near[np.argsort(-scores, kind="stable")[:most]], True
+                    near = near[~(keys[near] == keys[i]).any(axis=1)]
                     low += ids[near].tolist()
                     high += [ids[i]] * len(near)
-            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
+                if more:
+                    cut.append(row)
+            none = pa.nulls(len(cut), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([pa.array(low, pa.int64()), none]),
+                    pa.concat_arrays([pa.array(high, pa.int64()), none]),
+                    *(pa.concat_arrays([pa.nulls(len(low), c.type), c.take(pa.array(cut, pa.int64()))]) for c in batch.columns[:4]),
+                ],
+                names=["a", "b", *_CELL],
+            )
 
-    return cells.select("number", "items").mapInArrow(pair, "a long, b long").where("a < b").distinct()
+    return grouped.mapInArrow(pair, "a long, b long, key long, number int, i int, j int")
 
 
 def similar_classes(
@@ -125,7 +149,6 @@ def similar_classes(
     score: Callable[[np.ndarray, np.ndarray], np.ndarray],
     least: float,
     make_similar: Callable[[], Callable[[bytes, bytes], bool]],
-    first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Classes of items that are linked by similar pairs: ``id`` and ``class``
     (its smallest id) of every item that is similar to another one.
@@ -133,9 +156,11 @@ def similar_classes(
     ``buckets`` has a row (``key``, ``number``, ``id``) for each bucket of an
     item, and ``texts`` every item's ``id`` (an integer) and ``text`` (binary).
     ``marks`` has the ``mark`` of every id (binary, of the same length for all)
-    or makes it from a text. Rows may be repeated in all but ``marks``. ``score`` tells how alike several marks are to
-    one; from ``least`` on, two texts may be similar. ``make_similar`` runs once
-    per task and returns the function that decides it from the texts.
+    and the ``keys`` of its buckets by number, or makes the mark from a text;
+    then all numbers are 0. Rows may be repeated in all but ``marks``. ``score``
+    tells how alike several marks are to one; from ``least`` on, two texts may
+    be similar. ``make_similar`` runs once per task and returns the function
+    that decides it from the texts.
     """
     checkpoint_root(buckets.sparkSession)
     shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
@@ -144,8 +169,22 @@ def similar_classes(
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     held = texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
     if callable(marks):
         marks = per_text(held, "mark binary", lambda make=marks: lambda batch: ((make(t),) for t in batch), "id")
-    pairs = _candidate_pairs(members.join(sizes, "key").join(marks, "id"), score, least, first_shared)
-    return components(_similar_pairs(pairs, held, make_similar))
+        marks = marks.withColumn("keys", F.expr("cast(array() as array<long>)"))
+    cells, most, classes = _cells(members).withColumn("class", F.col("id")), PARTNERS, None
+    while True:
+        found = _candidate_pairs(cells.join(marks, "id"), score, least, most).checkpoint()
+        links = _similar_pairs(found.where("a is not null").select("a", "b").distinct(), held, make_similar)
+        if classes is not None:
+            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("class").alias("b")))
+        classes = components(links)
+        cut = found.where("a is null").select(_CELL)
+        if cut.isEmpty():
+            return classes
+        cells = cells.drop("class").join(cut, _CELL, "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+        open_cells = cells.groupBy(_CELL).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        cells = cells.join(open_cells.select(_CELL), _CELL, "left_semi").checkpoint()
+        if cells.isEmpty():
+            return classes
+        most *= MORE

@@ -119,6 +119,16 @@ def test_bands_that_only_seem_equal_hide_no_pair(spark):
     assert {r["class_id"] for r in rows} == {0}
 
 
+def test_classes_do_not_depend_on_the_number_of_candidates(spark):
+    """The last item is like the first only, and many others look more alike."""
+    ids = range(40)
+    frame = spark.createDataFrame([(i, b"%d" % i) for i in ids], "id long, text binary")
+    buckets = frame.select(F.lit(7).cast("long").alias("key"), F.lit(0).alias("number"), "id")
+    similar = lambda a, b: {int(a), int(b)} == {0, 39}
+    rows = grouping.similar_classes(buckets, frame, lambda t: bytes([int(t)]), lambda marks, one: marks[:, 0].astype(int), 0, lambda: similar)
+    assert {r["id"]: r["class"] for r in rows.collect()} == {0: 0, 39: 0}
+
+
 def test_banded_distance_and_shared_segments():
     rng = random.Random(3)
     for _ in range(3000):
