@@ -11,7 +11,7 @@ from sluice.llm import chunks, grouping, near_duplicates, suffixes
 from sluice.llm.chunks import cut, repeated_passages
 from sluice.llm.decontamination import contained_items
 from sluice.llm.grouping import components
-from sluice.llm.lines import edits_within, index_keys, repeated_lines, without_repeated_lines
+from sluice.llm.lines import edits_of, edits_within, index_keys, repeated_lines, without_repeated_lines
 from sluice.llm.near_duplicates import near_duplicate_classes, signature
 from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.suffixes import common_prefix, merged, without_repeated_strings
@@ -136,22 +136,22 @@ def test_banded_distance_and_shared_segments():
         b = edited(a, rng.randint(0, 4), rng) if a else []
         for most in range(4):
             assert edits_within(a, b, most) == (distance(a, b) <= most)
-    for _ in range(500):
-        a = [str(rng.randrange(200)).encode() for _ in range(rng.randint(10, 40))]
-        b = [w if isinstance(w, bytes) else w.encode() for w in edited(a, 2, rng)]
-        if distance(a, b) <= 2:
-            assert index_keys(a, 2) & index_keys(b, 2)
+    for _ in range(2000):
+        a = [str(rng.randrange(200)).encode() for _ in range(rng.randint(5, 60))]
+        b = [w if isinstance(w, bytes) else w.encode() for w in edited(a, edits_of(len(a)), rng)]
+        if distance(a, b) <= edits_of(min(len(a), len(b))):
+            assert set(index_keys(a)) & set(index_keys(b))
 
 
 def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
     rng = random.Random(4)
-    lines = [prose(rng.choice([4, 12, 25, 40]), seed) for seed in range(30)]
+    lines = [prose(rng.choice([1, 4, 7, 12, 25, 40]), seed) for seed in range(30)] + [["---"], ["}"], [""]]
     texts = [
-        "\n".join(" ".join(edited(line, rng.randint(0, 3), rng) if len(line) > 12 else line) for line in rng.choices(lines, k=rng.randint(0, 5)))
+        "\n".join(" ".join(edited(line, rng.randint(0, 3), rng) if len(line) > 4 else line) for line in rng.choices(lines, k=rng.randint(0, 5)))
         for _ in range(60)
     ]
-    found = [(d, n, line.split()) for d, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if len(line.split()) >= 10]
-    alike = lambda a, b: a == b or min(len(a), len(b)) >= 20 and distance(a, b) <= 2
+    found = [(d, n, line.split()) for d, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if line.strip()]
+    alike = lambda a, b: distance(a, b) <= (min(len(a), len(b)) + 5) // 10
     pairs = [(i, j) for i, j in itertools.combinations(range(len(found)), 2) if alike(found[i][2], found[j][2])]
     want = {found[i][:2] for i, first in classes_of(pairs, range(len(found))).items() if i != first}
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
