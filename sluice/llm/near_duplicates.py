@@ -160,13 +160,14 @@ def near_duplicate_classes(
     firsts = signed.join(same, ["a", "b"]).where("id = first").select("id", "bands", "mark").dropDuplicates(["id"])
     buckets = firsts.select("id", F.posexplode("bands").alias("number", "key"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    # The share of equal places estimates the similarity, with a deviation of less than 0.04.
+    # The share of equal places estimates the similarity, with a deviation of less than 0.04:
+    # the bound misses one pair in ten million at 0.8, so with the bands 0.005% are missed.
     classes = similar_classes(
         buckets,
         texts,
         firsts.select("id", "mark", F.col("bands").alias("keys")),
         lambda marks, one: (marks == one).mean(axis=1),
-        similarity - 0.12,
+        similarity - 0.2,
         lambda: _comparer(shingle, similarity),
     )
     return (

@@ -119,6 +119,13 @@ def test_bands_that_only_seem_equal_hide_no_pair(spark):
     assert {r["class_id"] for r in rows} == {0}
 
 
+def test_similar_texts_whose_signatures_agree_less_are_found(spark):
+    words = prose(94, 2331)  # similarity 0.8, but fewer than 0.68 of the places agree
+    texts = [" ".join(words), " ".join(words[:-10] + prose(10, -2332))]
+    rows = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+
+
 def test_classes_do_not_depend_on_the_number_of_candidates(spark):
     """The last item is like the first only, and many others look more alike."""
     ids = range(40)
