@@ -1,9 +1,9 @@
 """Grouping spelling variants of words.
 
 Letters are reduced to a few symbols, so words of a length share a small set of
-reduced forms. Every form that is one edit away from a word's reduced form can
-then be listed, and looked up among the reduced forms of the vocabulary: words
-that differ by one letter always meet there. What meets is compared in full.
+reduced forms. The forms one edit away from a word's reduced form can then be
+listed, and looked up among the reduced forms of the vocabulary: words that
+differ by one letter always meet there. What meets is compared in full.
 
 Reduced words are known by a hash that is a sum over positions. The hash after
 an edit follows from sums over what stands before and after it, so listing a
@@ -46,29 +46,29 @@ def reduced(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def neighbourhoods(words: list[str], full: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words' reduced forms and, if ``full``, of every form one
-    edit away: positions in ``words`` and hashes, each pair once."""
+    """Hashes of the words' reduced forms and, if ``full``, of forms one edit
+    away: positions in ``words`` and hashes, each pair once.
+
+    Of two forms one edit apart, one lists the other: the longer one, or that of
+    the smaller symbol where they differ. So all pairs meet, at less than a third
+    of the entries."""
     symbols, lengths = reduced(words)
     n, ends = len(words), np.cumsum(lengths)
     starts = ends - lengths
     word = np.repeat(np.arange(n), lengths)
-    powers = _powers(int(lengths.max(initial=0)) + 1)
-    weight = powers[np.arange(len(symbols)) - starts[word]]
+    weight = _powers(int(lengths.max(initial=0)))[np.arange(len(symbols)) - starts[word]]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * weight, dtype=np.uint64)])
     whole = sums[ends] - sums[starts]
     if not full:
         return np.arange(n), whole
-    before, after = sums[:-1] - sums[starts][word], sums[ends][word] - sums[:-1]
-    shorter = before + (after - symbols * weight) * np.uint64(_INVERSE)
-    # Edits at any place of a run of equal symbols give one form: take the last.
+    before, after = sums[:-1] - sums[starts][word], sums[ends][word] - sums[1:]
+    # Any letter of a run of equal symbols leaves the same form: take the last.
     last = np.append((symbols[1:] != symbols[:-1]) | (word[1:] != word[:-1]), np.ones(min(len(symbols), 1), bool))
-    owners, hashes = [np.arange(n), word[last]], [whole, shorter[last]]
-    for symbol in np.arange(1, SYMBOLS + 1, dtype=np.uint64):
-        other = symbols != symbol
-        replaced = whole[word] + (symbol - symbols) * weight
-        longer = before + symbol * weight + after * np.uint64(_BASE)
-        owners += [word[other], word[other], np.arange(n)]
-        hashes += [replaced[other], longer[other], whole + symbol * powers[lengths]]
+    owners, hashes = [np.arange(n), word[last]], [whole, (before + after * np.uint64(_INVERSE))[last]]
+    for symbol in np.arange(2, SYMBOLS + 1, dtype=np.uint64):
+        smaller = symbols < symbol
+        owners.append(word[smaller])
+        hashes.append((whole[word] + (symbol - symbols) * weight)[smaller])
     return np.concatenate(owners), np.concatenate(hashes)
 
 
@@ -102,21 +102,25 @@ def _keyed(words: DataFrame, full: bool) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of distinct words that differ by exactly one inserted, deleted or
-    replaced code point, in both directions: the ids and words of both and the
-    ``n`` of the second. ``words`` has ``id``, ``word`` and ``n``, all stored:
-    ids must not change between reads. Words travel by id, so long ones cost no
-    more than others until they are compared."""
+    replaced code point, in both directions: ``id``, ``near_id``, and the other
+    word and its count, ``near`` and ``near_n``. ``words`` has ``id``, ``word``
+    and ``n``, all stored: ids must not change between reads. Words travel by
+    id, so long ones cost no more than others until they are compared."""
     index = _keyed(words, full=False).withColumnRenamed("id", "near_id")
     met = _keyed(words, full=True).join(index, "key").where("id <> near_id").select("id", "near_id")
-    near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = met.join(words.select("id", "word"), "id").join(near, "near_id").select("id", "word", "near_id", "near", "near_n")
+    near = words.toDF("near_id", "near", "near_n")
+    pairs = met.join(words, "id").join(near, "near_id").select("id", "word", "n", "near_id", "near", "near_n")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "near_id", "near", "near_n"]
         for batch in batches:
-            both = zip(batch.column("word").to_pylist(), batch.column("near").to_pylist())
-            yield batch.filter(pa.array([one_edit_apart(*pair) for pair in both], pa.bool_()))
+            both = zip(batch.column(1).to_pylist(), batch.column(4).to_pylist())
+            ids, words, counts, near_ids, nears, near_counts = batch.filter(pa.array([one_edit_apart(*pair) for pair in both], pa.bool_())).columns
+            yield pa.RecordBatch.from_arrays([ids, near_ids, nears, near_counts], names=names)
+            yield pa.RecordBatch.from_arrays([near_ids, ids, words, counts], names=names)
 
-    return pairs.mapInArrow(run, pairs.schema)
+    # Words of equal reduced form meet twice.
+    return pairs.mapInArrow(run, "id long, near_id long, near string, near_n long").dropDuplicates(["id", "near_id"])
 
 
 def variant_forms(words: DataFrame, factor: int = 10) -> DataFrame:

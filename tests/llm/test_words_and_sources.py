@@ -39,7 +39,7 @@ def test_neighbourhoods_list_each_form_once():
     for i, a in enumerate(words):
         for j, b in enumerate(words):
             if a == b or near(a, b):
-                assert own[j] in found[i]
+                assert own[j] in found[i] or own[i] in found[j]
 
 
 def plain_variants(counts, factor=10):
