@@ -19,6 +19,11 @@ _DAY_FOLDER = r"([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
 _DAY_FOLDER_ANYWHERE = r"(?:^|/)" + _DAY_FOLDER
 
 
+def without_scheme(path: Column) -> Column:
+    """A full path without its scheme and host."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def extract_from_path(path: Column) -> Column:
     """The extract name: the segment directly before ``YYYY/MM/DD``."""
     return F.nullif(F.regexp_extract(path, _DAY_FOLDER_ANYWHERE, 1), F.lit(""))

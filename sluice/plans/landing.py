@@ -3,8 +3,9 @@
 The functions with a ``(spark, tables_dir)`` signature read the stored
 listing ``landing_files`` (path relative to the landing root,
 modificationTime, length, content) from ``tables_dir``; the extract
-folders of that zone sit under ``lake/landing/``. The same code runs on a
-live folder tree through :func:`sluice.sources.landing.list_landing`.
+folders of that zone sit under ``lake/landing/``. Jobs that read records take a
+``landing_root`` too: the files below it, at the same relative paths, are then
+read by Spark's CSV reader instead of the stored bytes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.clock import local_day, run_stamp as stamp_expr, utc_date
 from sluice.functions.paths import (
@@ -23,13 +25,14 @@ from sluice.functions.paths import (
     partition_path_of,
     zoned_day_parts as zoned_parts_expr,
 )
-from sluice.operators.tsv_records import clean_values, parse_files, value_of
+from sluice.operators.tsv_records import clean_values, parse_files
 from sluice.operators.typing import declared_types
 from sluice.plans import REPORT_AS_OF
 from sluice.plans.refine import GROUP_REPORT_SCHEMA, read_refined, refine_by_day_batches, refine_day as refine_day_job
 from sluice.session import scratch_dir
-from sluice.sources.landing import day_folder_files, nonempty, with_folders
+from sluice.sources.landing import day_folder_files, list_landing, nonempty, typed_records, with_folders
 from sluice.sources.tables import read_table
+from sluice.sources.tsv_files import read_records, strip_scheme
 
 # Folder of the stored listing under which extract folders sit.
 LANDING_ZONE = "lake/landing"
@@ -42,6 +45,12 @@ def landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_files")
 
 
+def _zone_files(spark: SparkSession, tables_dir: str, landing_root: str | None) -> DataFrame:
+    """Files in day folders: those below ``landing_root``, else the stored ones."""
+    files = list_landing(spark, landing_root) if landing_root else landing_table(spark, tables_dir)
+    return day_folder_files(files, LANDING_ZONE)
+
+
 # ---------------------------------------------------------------- listings
 
 
@@ -176,27 +185,40 @@ def header_mismatch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tsv_quarantine(
-    spark: SparkSession, tables_dir: str, quarantine_root: str | None = None, refined_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    quarantine_root: str | None = None,
+    refined_root: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """Records whose field count differs from their file's header. They are
     written with their raw text, and the good records of day folders are refined;
     the returned frame reads the bad ones back (path, record number, fields
     found and expected)."""
-    files = nonempty(landing_table(spark, tables_dir))
-    dated = day_folder_files(files, LANDING_ZONE)
     refine_by_day_batches(
-        spark, dated, refined_root or scratch_dir(spark, "refined"), _refine_types(spark, tables_dir), clash="rename", skip_bad=True
-    )
-    records = parse_files(files)
-    bad = records.where(F.col("n_fields") != F.col("n_expected")).select(
-        "path",
-        "record_number",
-        F.col("n_fields").alias("fields"),
-        F.col("n_expected").alias("expected"),
-        F.col("record").alias("raw_record"),
+        spark,
+        nonempty(_zone_files(spark, tables_dir, landing_root)),
+        refined_root or scratch_dir(spark, "refined"),
+        _refine_types(spark, tables_dir),
+        clash="rename",
+        skip_bad=True,
     )
     root = quarantine_root or scratch_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(root)
+    if landing_root:
+        paths = {r["uri"]: r["path"] for r in nonempty(list_landing(spark, landing_root)).select("uri", "path").collect()}
+        records = read_records(spark, list(paths)).persist()
+        bad = records.malformed(spark, {strip_scheme(uri): path for uri, path in paths.items()})
+        bad.write.mode("overwrite").parquet(root)
+        records.unpersist()
+    else:
+        parsed = parse_files(nonempty(landing_table(spark, tables_dir)))
+        parsed.where(F.col("n_fields") != F.col("n_expected")).select(
+            "path",
+            "record_number",
+            F.col("n_fields").alias("fields"),
+            F.col("n_expected").alias("expected"),
+            F.col("record").alias("raw_record"),
+        ).write.mode("overwrite").parquet(root)
     return spark.read.parquet(root).select("path", "record_number", "fields", "expected")
 
 
@@ -233,17 +255,11 @@ def type_inference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inferred_types(records, ["extract"]).drop("n")
 
 
-def union_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_files(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
     """All day-folder files of every extract as one table, columns matched by
     header name whatever their order; malformed records left out."""
-    files = nonempty(day_folder_files(landing_table(spark, tables_dir), LANDING_ZONE))
-    records = parse_files(files, keep=("extract", "day")).where(F.col("n_fields") == F.col("n_expected"))
-    return records.select(
-        "extract",
-        "day",
-        value_of("Id").alias("Id"),
-        F.try_to_timestamp(value_of("LastModifiedDate"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]Z")).alias("LastModifiedDate"),
-    )
+    files = nonempty(_zone_files(spark, tables_dir, landing_root)).drop("extract", "day", "year", "month", "day_of_month")
+    return typed_records(files, [("Id", T.StringType()), ("LastModifiedDate", T.TimestampType())], folders=True)
 
 
 # ---------------------------------------------------------------- refine
@@ -259,36 +275,41 @@ def refine_day(
     as_of: datetime = REPORT_AS_OF,
     tz: str = REFINE_TZ,
     refined_root: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """Refine the run day's landed files of every extract into typed Parquet
     and report each extract."""
     d = local_day(as_of, tz)
-    files = day_folder_files(landing_table(spark, tables_dir), LANDING_ZONE).where(F.col("day") == F.lit(d))
+    files = _zone_files(spark, tables_dir, landing_root).where(F.col("day") == F.lit(d))
     root = refined_root or scratch_dir(spark, "refined")
     return refine_day_job(spark, files, root, d, _refine_types(spark, tables_dir))
 
 
-def _backfill_groups(spark, tables_dir, refined_root, nonempty_only=False):
-    files = day_folder_files(landing_table(spark, tables_dir), LANDING_ZONE)
+def _backfill_groups(spark, tables_dir, refined_root, landing_root, nonempty_only=False):
+    files = _zone_files(spark, tables_dir, landing_root)
     if nonempty_only:
         files = nonempty(files)
     return refine_by_day_batches(spark, files, refined_root, _refine_types(spark, tables_dir), clash="rename")
 
 
-def refine_backfill(spark: SparkSession, tables_dir: str, refined_root: str | None = None) -> DataFrame:
+def refine_backfill(
+    spark: SparkSession, tables_dir: str, refined_root: str | None = None, landing_root: str | None = None
+) -> DataFrame:
     """Refine every day folder of the landing zone, each extract and day on its
     own; a rerun replaces each day it refines."""
     root = refined_root or scratch_dir(spark, "refined")
-    groups = _backfill_groups(spark, tables_dir, root)
+    groups = _backfill_groups(spark, tables_dir, root, landing_root)
     report = spark.createDataFrame(groups, GROUP_REPORT_SCHEMA)
     return report.select("extract", "year", "month", "day", "status", "row_count")
 
 
-def refine_skips_failed(spark: SparkSession, tables_dir: str, refined_root: str | None = None) -> DataFrame:
+def refine_skips_failed(
+    spark: SparkSession, tables_dir: str, refined_root: str | None = None, landing_root: str | None = None
+) -> DataFrame:
     """Refine every extract and day separately; an unreadable one is reported
     failed and the others still convert in full."""
     root = refined_root or scratch_dir(spark, "refined")
-    groups = _backfill_groups(spark, tables_dir, root, nonempty_only=True)
+    groups = _backfill_groups(spark, tables_dir, root, landing_root, nonempty_only=True)
     report = spark.createDataFrame(groups, GROUP_REPORT_SCHEMA)
     return report.select(
         "extract",
@@ -316,12 +337,13 @@ def read_refined_range(
     first: date = date(2024, 6, 10),
     last: date = date(2024, 6, 16),
     refined_root: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """After a backfill, read the refined partitions of the extracts starting
     with ``prefix`` for folder days ``first``..``last`` back as one table and
     count rows per partition. Only partitions in the range are read."""
     root = refined_root or scratch_dir(spark, "refined")
-    groups = _backfill_groups(spark, tables_dir, root)
+    groups = _backfill_groups(spark, tables_dir, root, landing_root)
     extracts = sorted({g[0] for g in groups if g[0].startswith(prefix) and g[4] == "written"})
     lo, hi = first.strftime("%Y%m%d"), last.strftime("%Y%m%d")
     parts = []

@@ -9,26 +9,19 @@ can be used in its place by every job in this package.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.tsv_records import parse_files, select_typed
-from sluice.functions.paths import extract_from_path, folder_day, folder_parts, in_zone
-
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-
-
-def _strip_scheme(path: str) -> str:
-    return re.sub(_SCHEME, "", path)
-
+from sluice.functions.paths import extract_from_path, folder_day, folder_parts, in_zone, without_scheme
+from sluice.operators.typing import cast_text
+from sluice.sources.tsv_files import read_records, strip_scheme
 
 def relative_path(path: Column, root: str) -> Column:
     """A listed file's path relative to ``root`` (scheme and host ignored)."""
-    prefix = _strip_scheme(root.rstrip("/")) + "/"
-    rel = F.regexp_replace(path, _SCHEME, "")
+    prefix = strip_scheme(root.rstrip("/")) + "/"
+    rel = without_scheme(path)
     return F.when(F.startswith(rel, F.lit(prefix)), F.substr(rel, F.lit(len(prefix) + 1))).otherwise(rel)
 
 
@@ -38,7 +31,8 @@ def list_landing(spark: SparkSession, root: str, pattern: str | None = None, wit
     ``pattern`` is a path glob relative to ``root`` such as
     ``*/2024/06/19/*``; Spark then lists only the matching folders, which is
     how one day is picked out of years of landed data. Zero-byte files are
-    listed too. Without ``with_content`` the bytes are never read.
+    listed too. ``uri`` is the full path, by which jobs read the files
+    themselves. Without ``with_content`` there is no column of their bytes.
     """
     root = root.rstrip("/")
     reader = spark.read.format("binaryFile")
@@ -48,7 +42,7 @@ def list_landing(spark: SparkSession, root: str, pattern: str | None = None, wit
     else:
         location = f"{root}/{pattern.lstrip('/')}"
     files = reader.load(location)
-    cols = [relative_path(F.col("path"), root).alias("path"), "modificationTime", "length"]
+    cols = [relative_path(F.col("path"), root).alias("path"), "modificationTime", "length", F.col("path").alias("uri")]
     if with_content:
         cols.append("content")
     return files.select(*cols)
@@ -78,9 +72,23 @@ def nonempty(files: DataFrame) -> DataFrame:
     return files.where(F.col("length") > 0)
 
 
-def typed_records(files: DataFrame, columns: list[tuple[str, T.DataType]], keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_records(files: DataFrame, columns: list[tuple[str, T.DataType]], folders: bool = False) -> DataFrame:
     """Data records of landed files as typed columns, taken by header name
     whatever each file's column order. Records whose field count differs
-    from their file's header are left out; empty fields are null."""
-    records = parse_files(files, keep=keep).where(F.col("n_fields") == F.col("n_expected"))
-    return select_typed(records, [(name, dtype, name) for name, dtype in columns], keep=keep)
+    from their file's header are left out; empty fields are null. With
+    ``folders``, the extract and day of each record's file come first."""
+    keep = ("extract", "day") if folders else ()
+    if "uri" not in files.columns:  # a stored listing with the files' bytes
+        files = with_folders(files.select("path", "content")) if folders else files
+        records = parse_files(files, keep=keep).where(F.col("n_fields") == F.col("n_expected"))
+        return select_typed(records, [(name, dtype, name) for name, dtype in columns], keep=keep)
+    spark = files.sparkSession
+    records = read_records(spark, [r["uri"] for r in nonempty(files).select("uri").collect()])
+    file = F.col("file")
+    texts = records.columns([n for n, _ in columns], {"extract": extract_from_path(file), "day": folder_day(file)} if folders else {})
+    typed = [cast_text(F.col(f"v{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(columns)]
+    if texts is None:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*keep, *(f"v{i}" for i in range(len(columns))))])
+        texts = spark.createDataFrame([], schema)
+        keep = (F.col("extract"), F.to_date("day").alias("day")) if folders else ()
+    return texts.select(*keep, *typed)

@@ -5,7 +5,7 @@ matches only ``<root>/<extract>/YYYY/MM/DD/<file>``; the source's checkpoint
 records which files each micro-batch took, so a restart converts only new
 files, and a file landing late in an old day folder is still picked up.
 
-Each micro-batch parses its files JVM-side, sets aside records whose field
+Each micro-batch reads its files with Spark's CSV reader, sets aside records whose field
 count differs from their file's header (with the file path and raw text),
 and writes the good records, typed, to
 ``<refined>/<extract>/year=YYYY/month=MM/day=DD/batch=N/`` with dynamic
@@ -16,6 +16,7 @@ adding to it.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.paths import in_zone
-from sluice.operators.tsv_records import parse_files, select_typed
-from sluice.operators.typing import object_of_extract
+from sluice.functions.paths import extract_from_path, folder_parts, in_zone
+from sluice.operators.typing import cast_text, object_of_extract
 from sluice.plans.refine import ordered_union
 from sluice.sinks.parquet import PARTITION_COLUMNS, read_partitioned
 from sluice.sources.landing import relative_path, with_folders
+from sluice.sources.tsv_files import read_records, strip_scheme
 from sluice.streaming import MAX_FILE_AGE
 
 # Landed files sit exactly four folders below the landing root.
@@ -62,40 +63,42 @@ def refine_batch(
     quarantine_root: str,
     types: dict[str, dict[str, T.DataType]],
 ) -> None:
-    """Refine one micro-batch of landed files (``binaryFile`` rows)."""
+    """Refine one micro-batch of landed files (``binaryFile`` rows, of which only
+    the paths are used)."""
     refined_root, quarantine_root = refined_root.rstrip("/"), quarantine_root.rstrip("/")
-    relative = files.select(relative_path(F.col("path"), landing_root).alias("path"), "content")
+    spark = files.sparkSession
+    relative = files.select(relative_path(F.col("path"), landing_root).alias("path"), F.col("path").alias("uri"))
     # the glob also matches folders one level deeper, whose files are listed too
-    listed = with_folders(relative.where(in_zone(F.col("path"))))
-    keys = ("extract", "year", "month", "day_of_month")
-    records = parse_files(listed.where(F.col("extract").isNotNull()), keep=keys).select(
-        "*", (F.col("n_fields") == F.col("n_expected")).alias("good")
-    ).cache()
+    listed = with_folders(relative.where(in_zone(F.col("path")))).collect()
+    places = {strip_scheme(r["uri"]): r for r in listed}
+    records = read_records(spark, [r["uri"] for r in listed]).persist()
     try:
-        records.where(~F.col("good")).select(
-            "path", "record_number", F.col("n_fields").alias("fields"), F.col("n_expected").alias("expected"),
-            F.col("record").alias("raw_record"),
-        ).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        good = records.where("good")
-        # one row per extract and distinct header of this batch: small
-        headers = good.groupBy("extract").agg(F.collect_set("header").alias("headers")).collect()
-        for row in headers:
-            extract = row["extract"]
-            names = ordered_union(sorted(row["headers"]))
-            specs = _specs(names, types.get(object_of_extract(extract), {}))
-            chosen = good.where(F.col("extract") == extract).select(
-                "*", F.col("day_of_month").alias("day"), F.lit(str(batch_id)).alias("batch")
-            )
+        bad = records.malformed(spark, {file: r["path"] for file, r in places.items()})
+        bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        good = {file: n for file, n in records.good_per_file().items() if n}
+        headers: dict[str, set] = {}
+        counts: Counter[tuple] = Counter()
+        for file, n in good.items():
+            place = places[file]
+            headers.setdefault(place["extract"], set()).add(records.heads[file].header)
+            counts[place["extract"], place["year"], place["month"], place["day_of_month"]] += n
+        file = F.col("file")
+        keep = {"extract": extract_from_path(file), **dict(zip(PARTITION_COLUMNS, folder_parts(file))), "batch": F.lit(str(batch_id))}
+        for extract, found in headers.items():
+            specs = _specs(ordered_union(sorted(found, key=repr)), types.get(object_of_extract(extract), {}))
+            rows = records.columns([name for name, _, _ in specs], keep, found).where(F.col("extract") == extract)
+            typed = [cast_text(F.col(f"v{i}"), dtype).alias(out) for i, (_, dtype, out) in enumerate(specs)]
             (
-                select_typed(chosen, specs, keep=("year", "month", "day", "batch"))
+                rows.select(*PARTITION_COLUMNS, "batch", *typed)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITION_COLUMNS, "batch")
                 .parquet(f"{refined_root}/{extract}")
             )
-        good.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).select(
-            "extract", "year", "month", F.col("day_of_month").alias("day"), "row_count"
-        ).write.mode("overwrite").parquet(f"{refined_root}/{BATCHES}/batch={batch_id}")
+        written = [(*key, n) for key, n in sorted(counts.items())]
+        spark.createDataFrame(written, "extract string, year string, month string, day string, row_count bigint").write.mode(
+            "overwrite"
+        ).parquet(f"{refined_root}/{BATCHES}/batch={batch_id}")
     finally:
         records.unpersist()
 
