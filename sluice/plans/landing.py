@@ -47,7 +47,7 @@ def landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _zone_files(spark: SparkSession, tables_dir: str, landing_root: str | None) -> DataFrame:
     """Files in day folders: those below ``landing_root``, else the stored ones."""
-    files = list_landing(spark, landing_root) if landing_root else landing_table(spark, tables_dir)
+    files = list_landing(spark, landing_root, with_content=False, with_empty=True) if landing_root else landing_table(spark, tables_dir)
     return day_folder_files(files, LANDING_ZONE)
 
 

@@ -9,6 +9,9 @@ can be used in its place by every job in this package.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ from pyspark.sql import types as T
 from sluice.operators.tsv_records import parse_files, select_typed
 from sluice.functions.paths import extract_from_path, folder_day, folder_parts, in_zone, without_scheme
 from sluice.operators.typing import cast_text
+from sluice.sinks.files import hadoop_path, store_of
 from sluice.sources.tsv_files import read_records, strip_scheme
 
 def relative_path(path: Column, root: str) -> Column:
@@ -25,14 +29,17 @@ def relative_path(path: Column, root: str) -> Column:
     return F.when(F.startswith(rel, F.lit(prefix)), F.substr(rel, F.lit(len(prefix) + 1))).otherwise(rel)
 
 
-def list_landing(spark: SparkSession, root: str, pattern: str | None = None, with_content: bool = True) -> DataFrame:
+def list_landing(
+    spark: SparkSession, root: str, pattern: str | None = None, with_content: bool = True, with_empty: bool = False
+) -> DataFrame:
     """List files below ``root`` at any depth, with paths relative to it.
 
     ``pattern`` is a path glob relative to ``root`` such as
     ``*/2024/06/19/*``; Spark then lists only the matching folders, which is
-    how one day is picked out of years of landed data. Zero-byte files are
-    listed too. ``uri`` is the full path, by which jobs read the files
-    themselves. Without ``with_content`` there is no column of their bytes.
+    how one day is picked out of years of landed data. ``uri`` is the full path,
+    by which jobs read the files themselves. Without ``with_content`` there is no
+    column of their bytes. Spark's reader leaves out files of zero bytes;
+    ``with_empty`` adds them, for jobs that must report every file.
     """
     root = root.rstrip("/")
     reader = spark.read.format("binaryFile")
@@ -42,12 +49,28 @@ def list_landing(spark: SparkSession, root: str, pattern: str | None = None, wit
     else:
         location = f"{root}/{pattern.lstrip('/')}"
     files = reader.load(location)
+    if with_empty:
+        files = files.unionByName(_empty_files(files))
     cols = [relative_path(F.col("path"), root).alias("path"), "modificationTime", "length", F.col("path").alias("uri")]
     if with_content:
         cols.append("content")
     return files.select(*cols)
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Files that Spark found but does not read, as they hold nothing."""
+    spark = files.sparkSession
+    read = {strip_scheme(r["path"]) for r in files.select("path").collect()}
+    found = [unquote(uri) for uri in files.inputFiles()]
+    rows = []
+    for path in found:
+        if strip_scheme(path) not in read:
+            status = store_of(spark, path).getFileStatus(hadoop_path(spark, path))
+            changed = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            rows.append((status.getPath().toString(), changed, status.getLen(), bytearray()))
+    return spark.createDataFrame(rows, files.schema)
+
+
 def with_folders(files: DataFrame) -> DataFrame:
     """Add ``extract``, ``day`` (DATE) and the padded ``year``/``month``/``day_of_month``
     strings taken from each file's folders."""

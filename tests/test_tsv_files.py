@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from sluice.plans import landing
-from sluice.plans.refine import read_refined
+from sluice.plans.refine import read_refined, refine_files
+from sluice.sources.landing import list_landing, with_folders
 from sluice.sources.tables import read_table
 from sluice.sources.tsv_files import read_records
 
@@ -69,6 +70,15 @@ def test_files_that_end_inside_a_field_are_told(spark, scratch):
     assert read_records(spark, []).all() is None
 
 
+def test_files_of_zero_bytes_are_listed_when_asked_for(spark, scratch):
+    write(scratch, {"q/2024/06/19/50%+ [1].csv": "", "q/2024/06/19/a b.csv": "x"})
+    found = {r["path"]: (r["length"], bytes(r["content"])) for r in list_landing(spark, scratch, with_empty=True).collect()}
+    assert found == {"q/2024/06/19/50%+ [1].csv": (0, b""), "q/2024/06/19/a b.csv": (1, b"x")}
+    assert list_landing(spark, scratch).count() == 1
+    report = refine_files(spark, with_folders(list_landing(spark, scratch, with_empty=True)), f"{scratch}/refined")
+    assert [r[4] for r in report] == ["empty"]
+
+
 @pytest.fixture(scope="module")
 def zone(spark, data_root, tmp_path_factory):
     """The stored landing files at their paths below a folder."""
