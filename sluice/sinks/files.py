@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -23,7 +24,7 @@ def write_files(files: DataFrame, root: str) -> None:
             with store.open_output_stream(path) as out:
                 out.write(bytes(row["content"] or b""))
 
-    files.select("path", "content").foreachPartition(write)
+    files.select("path", F.col("content").cast("binary")).foreachPartition(write)
 
 
 def store_of(spark: SparkSession, path: str) -> JavaObject:
@@ -33,3 +34,19 @@ def store_of(spark: SparkSession, path: str) -> JavaObject:
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, if it is missing."""
+    store_of(spark, path).mkdirs(hadoop_path(spark, path))
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to ``target``, in place of an earlier one there."""
+    make_folder(spark, target.rsplit("/", 1)[0])
+    options = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    chosen = spark.sparkContext._gateway.new_array(options, 1)
+    chosen[0] = options.OVERWRITE
+    place = hadoop_path(spark, target)
+    context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(store_of(spark, target).getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop_path(spark, source), place, chosen)

@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -115,19 +116,20 @@ def read_paged(
 
 
 class FolderFetcher:
-    """Fetch pages saved as ``<root>/<quoted locator>.json`` on a file system
-    every task can read (one JSON document per file)."""
+    """Fetch pages saved as ``<root>/<quoted locator>.json``, one JSON document
+    per file, from a store that every task can read."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        self.root = root.removeprefix("file://").removeprefix("file:").rstrip("/")
 
     @staticmethod
     def file_name(locator: str) -> str:
         return quote(locator, safe="") + ".json"
 
     def __call__(self, locator: str) -> dict | None:
+        store, base = FileSystem.from_uri(self.root)
         try:
-            with open(f"{self.root}/{self.file_name(locator)}", encoding="utf-8") as f:
-                return json.load(f)
+            with store.open_input_stream(f"{base}/{self.file_name(locator)}") as f:
+                return json.loads(f.read())
         except FileNotFoundError:
             return None
