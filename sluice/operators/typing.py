@@ -37,7 +37,8 @@ def cast_text(text: Column, dtype: T.DataType) -> Column:
 
     Booleans accept any case of true/false; whole numbers may carry a
     ``.0`` tail (how a data-frame library writes integers next to nulls);
-    times are service text such as ``2024-06-16T07:22:51.364+0000``.
+    times are service text such as ``2024-06-16T07:22:51.364+0000``. Nested
+    types are read from JSON text.
     """
     if isinstance(dtype, T.StringType):
         return text
@@ -54,4 +55,8 @@ def cast_text(text: Column, dtype: T.DataType) -> Column:
         return api_time(text)
     if isinstance(dtype, T.TimestampNTZType):
         return text.try_cast(T.TimestampNTZType())
+    if isinstance(dtype, T.VariantType):
+        return F.try_parse_json(text)
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.from_json(text, dtype)
     return text

@@ -48,7 +48,7 @@ def landable(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+        if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):
             c = F.to_json(c).alias(field.name)
         cols.append(c)
     return df.select(cols)

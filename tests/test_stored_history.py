@@ -75,7 +75,8 @@ def test_summaries_estimate_every_week(spark, data_root, scratch):
         assert row["records"] == sum(records.get(k, 0) for k in week)
         assert abs(row["distinct_ids"] - exact) <= 0.05 * exact
     # a day that is run again replaces its summary, and other spans can be asked for
-    again = spark.createDataFrame([read_table(spark, tables, "result_pages").orderBy("run_at", "locator").first()])
+    pages = read_table(spark, tables, "result_pages")
+    again = spark.createDataFrame([pages.orderBy("run_at", "locator").first()], pages.schema)
     name, day, text = again.select(object_column(F.col("extract")), F.to_date("run_at"), "records").first()
     save_summaries(again, scratch)
     alone = {(r["object"], r["day"]): r["records"] for r in distinct_records(spark, scratch, days=1).collect()}
