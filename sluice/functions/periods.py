@@ -189,3 +189,8 @@ def extract_name(object_name: str, keyword: str) -> str:
     """``query_<object>_<KEYWORD>``; a full dump has no suffix and N is not named."""
     key = validate(keyword, 0 if str(keyword).upper() == "LAST_N_DAYS" else None)
     return f"query_{object_name}" if key == "FULL" else f"query_{object_name}_{key}"
+
+
+def extract_name_of(object_name: Column, keyword: Column) -> Column:
+    """:func:`extract_name` of columns; keywords must be known ones."""
+    return F.concat_ws("_", F.lit("query"), object_name, F.nullif(keyword, F.lit("FULL")))

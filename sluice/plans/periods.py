@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.periods import KEYWORDS, apply_period, has_column, period_condition
+from sluice.functions.periods import KEYWORDS, apply_period, extract_name_of, has_column, period_condition
 from sluice.plans import REPORT_AS_OF
 from sluice.sinks.tsv import drop_attributes
 from sluice.sources.tables import base_query, catalog_frames, read_table
@@ -170,6 +170,13 @@ def period_counts_matrix(
     return reduce(DataFrame.unionByName, parts)
 
 
+def extract_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract that each catalog object and keyword lands as, and the rows it
+    would hold now."""
+    counts = period_counts_matrix(spark, tables_dir)
+    return counts.select("object", "period", extract_name_of(F.col("object"), F.col("period")).alias("extract"), "row_count")
+
+
 def drop_attributes_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts without the service's ``attributes`` metadata column."""
     return drop_attributes(read_table(spark, tables_dir, "crm_accounts"))

@@ -165,3 +165,8 @@ def test_period_bounds_reach_the_parquet_scan(spark, tables):
 def test_extract_names():
     assert extract_name("order", "FULL") == "query_order"
     assert extract_name("order", "LAST_N_DAYS") == "query_order_LAST_N_DAYS"
+
+
+def test_extract_names_of_all_runs(spark, tables):
+    rows = periods.extract_names(spark, tables).collect()
+    assert len(rows) > 40 and all(r["extract"] == extract_name(r["object"], r["period"]) for r in rows)
