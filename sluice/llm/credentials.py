@@ -39,6 +39,9 @@ _IDENTIFIER = re.compile(
     r"|[+/_=-]*([A-Za-z][a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Za-z][a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*"  # joined words
 )
 
+#: Words written together, each of three letters or more.
+_CAMEL_CASE = re.compile(r"([a-z]{3,}|[A-Z][a-z]{2,})([A-Z][a-z]{2,})*")
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -69,7 +72,7 @@ def _finder(ranks: bytes, max_ratio: float):
             spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
         for m in _CANDIDATE.finditer(text):
             word = m.group()
-            if not word.isalpha() and not _IDENTIFIER.fullmatch(word) and ratio(word) <= max_ratio:
+            if not (_IDENTIFIER.fullmatch(word) or _CAMEL_CASE.fullmatch(word)) and ratio(word) <= max_ratio:
                 spans.append((m.start(), OPAQUE, m.end()))
         order = {k: i for i, k in enumerate((*PATTERNS, OPAQUE))}
         spans.sort(key=lambda s: (s[0], order[s[1]]))

@@ -9,6 +9,7 @@ paragraph is still covered.
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,27 +114,24 @@ def _scanner(templates, phrases, min_run: int, max_gap: int, min_coverage: float
 
     def scan(text: bytes):
         words = words_of(text)
-        spans, chains = [], {}
-
-        def close(k: int) -> None:
-            start, end, _, covered = chains.pop(k)
-            if covered >= min_coverage * len(sequences[k]):
-                spans.append((labels[k], False, start, end, covered / len(sequences[k])))
+        spans, chains, notices = [], {}, {}
 
         def add(end: int, run: int, state: int) -> None:
-            """Append a maximal run to the chains of the templates it is in."""
-            seen = set()
+            """Join a maximal run to the best chain before it, for each place in
+            the templates where it stands. Chains stay open for other runs, so a
+            stray phrase cannot take a notice's first words."""
+            start = end - run
+            for k in {k for k, _ in runs[state]}:
+                chains[k] = [c for c in chains.get(k, ()) if start - c[1] <= max_gap]
             for k, at in runs[state]:
-                chain = chains.get(k)
-                if k in seen or chain and end - run - chain[1] <= max_gap and at <= chain[2]:
-                    continue
-                seen.add(k)
-                if chain and end - run - chain[1] <= max_gap:
-                    chains[k] = (chain[0], end, at, chain[3] + min(run, end - chain[1], at - chain[2]))
-                else:
-                    if chain:
-                        close(k)
-                    chains[k] = (end - run, end, at, run)
+                best = (start, end, at, run)
+                for first, last, reached, covered in chains[k]:
+                    new = min(run, end - last, at - reached)
+                    if new > 0 and covered + new > best[3]:
+                        best = (first, end, at, covered + new)
+                chains[k].append(best)
+                if best[3] >= min_coverage * len(sequences[k]):
+                    notices.setdefault(k, []).append(best)
 
         state = run = 0
         for i, word in enumerate(words):
@@ -153,8 +151,14 @@ def _scanner(templates, phrases, min_run: int, max_gap: int, min_coverage: float
                     spans.append((labels[k], True, i + 1 - len(sequences[k]), i + 1, 1.0))
         if run >= min_run:
             add(len(words), run, state)
-        for k in list(chains):
-            close(k)
+        for k, found in notices.items():
+            taken: list[tuple[int, int]] = []  # spans of this template, in order
+            for start, end, _, covered in sorted(found, key=lambda c: (-c[3], c[1] - c[0], c[0])):
+                at = bisect(taken, (start, end))
+                if (at and taken[at - 1][1] > start) or (at < len(taken) and taken[at][0] < end):
+                    continue
+                taken.insert(at, (start, end))
+                spans.append((labels[k], False, start, end, covered / len(sequences[k])))
         spans.sort(key=lambda s: (s[2], s[3], s[0], s[1]))
         return len(words), [dict(zip(("label", "phrase", "start", "end", "coverage"), s)) for s in spans]
 

@@ -251,6 +251,9 @@ def repeated_strings(
                     for a in range(int(first[i]), int(last[i]) + 1):
                         string = text[a : a + length]
                         found.append((hashlib.blake2b(string, digest_size=8).digest() + string, doc, a, a))
+                        if len(found) >= RUN:  # one text may hold very many
+                            yield pa.RecordBatch.from_pylist(list(_sorted_runs(found, buckets)), schema)
+                            found = []
                 if len(found) >= RUN:
                     yield pa.RecordBatch.from_pylist(list(_sorted_runs(found, buckets)), schema)
                     found = []

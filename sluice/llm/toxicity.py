@@ -66,11 +66,12 @@ class FactorizationMachine:
         least_share: float = 0.003,
         rate: float = 0.05,
         decay: float = 1e-3,
+        passes: int = 10,
         steps: int = 600,
         batch: int = 256,
     ) -> FactorizationMachine:
         """Fit to labels 0 and 1 by adaptive gradient steps on ``batch`` texts
-        each. Terms in fewer than ``least_share`` of the texts (3 at least) are left out."""
+        each: ``passes`` over all texts, and ``steps`` at least. Terms in fewer than ``least_share`` of the texts (3 at least) are left out."""
         seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *texts]), minlength=SLOTS)
         kept = np.flatnonzero(seen >= max(3, least_share * len(texts)))
         n = len(kept)
@@ -84,7 +85,7 @@ class FactorizationMachine:
         texts = [(r := rows[t])[r < n] for t in texts]
         past = np.full_like(weights, 1e-2)
         order = np.zeros(0, np.int64)
-        for _ in range(steps):
+        for _ in range(max(steps, passes * -(-len(texts) // batch))):
             if not len(order):
                 order = rng.permutation(len(texts))
             some, order = order[:batch], order[batch:]
