@@ -222,11 +222,11 @@ def tsv_quarantine(
     return spark.read.parquet(root).select("path", "record_number", "fields", "expected")
 
 
-_BOOL = r"^(True|False)$"
-_BIGINT = r"^-?(0|[1-9][0-9]*)(\.0)?$"
-_DOUBLE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[+-][0-9]{4}$"
+_BOOL = r"^(True|False)\z"
+_BIGINT = r"^-?(0|[1-9][0-9]*)(\.0)?\z"
+_DOUBLE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[+-][0-9]{4}\z"
 
 
 def inferred_types(records: DataFrame, keys: list[str]) -> DataFrame:

@@ -98,8 +98,7 @@ def snapshot_merge(spark: SparkSession, tables_dir: str, snapshot_root: str | No
     recs = object_records(result_pages(spark, tables_dir)).where(F.col("object").isin(*PAGED_OBJECTS))
     current = newest_versions(recs).where(~F.col("IsDeleted").eqNullSafe(True))
     root = snapshot_root or scratch_dir(spark, "snapshot")
-    current.write.mode("overwrite").partitionBy("object").parquet(root)
-    return spark.read.parquet(root).select("object", "Id", "LastModifiedDate", "run_at")
+    return write_version(current, root, partition_by=("object",)).select("object", "Id", "LastModifiedDate", "run_at")
 
 
 def upsert_contacts(spark: SparkSession, contacts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -145,8 +144,7 @@ def apply_deletions(spark: SparkSession, tables_dir: str, tables_root: str | Non
     for obj, table in OBJECT_TABLES.items():
         rows = read_table(spark, tables_dir, table).where(~F.col("IsDeleted").eqNullSafe(True))
         kept = rows.join(reported.where(F.col("object") == obj).select("Id"), ["Id"], "left_anti")
-        kept.write.mode("overwrite").parquet(f"{root}/{table}")
-        parts.append(spark.read.parquet(f"{root}/{table}").select(F.lit(obj).alias("object"), "Id"))
+        parts.append(write_version(kept, f"{root}/{table}").select(F.lit(obj).alias("object"), "Id"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -3,9 +3,9 @@
 Rows arrive in any order and may come long after their day, so the
 aggregation keeps a running count per UTC day in the state store with no
 watermark: nothing is dropped. The state holds one row per calendar day,
-however much data flows through, and every micro-batch rewrites the small
-result table in full (complete mode), so a replayed batch writes the same
-table again.
+however much data flows through, and every micro-batch writes the small
+result table in full (complete mode) as its newest version, so a replayed
+batch writes the same table again and readers never miss it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.clock import utc_date
+from sluice.sinks.versions import write_version
 from sluice.streaming import MAX_FILE_AGE
 
 
@@ -44,7 +45,7 @@ def start_changes_stream(
     )
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_root)
+        write_version(batch, out_root)
 
     writer = (
         changes_per_day(rows)

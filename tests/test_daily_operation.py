@@ -123,7 +123,7 @@ def test_streams_take_files_with_old_times(spark, scratch):
         for query in queries:
             query.awaitTermination()
     assert sorted(r["Id"] for r in current_snapshot(spark, f"{scratch}/snap").collect()) == ["c1", "c2"]
-    assert spark.read.parquet(f"{scratch}/days").first()["changes"] == 2
+    assert read_version(spark, f"{scratch}/days").first()["changes"] == 2
     assert refined_counts(spark, f"{scratch}/refined").first()["row_count"] == 2
     assert read_streamed_records(spark, f"{scratch}/records").count() == 2
     before = sorted(current_snapshot(spark, f"{scratch}/snap").collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans.results import snapshot_merge
 from sluice.sources.tables import read_table
+from sluice.sinks.versions import read_version
 from sluice.streaming.changes import start_changes_stream
 from sluice.streaming.pages import read_streamed_records, start_document_streams
 from sluice.streaming.refine import refined_counts, start_refine_stream
@@ -86,5 +87,5 @@ def test_changes_per_day_counts_late_rows(spark, scratch):
     for n, rows in enumerate(waves, 1):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/wave={n}")
         start_changes_stream(spark, f"{scratch}/in/*", spark.createDataFrame([], schema).schema, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    got = {str(r["day"]): (r["changes"], r["deleted"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {str(r["day"]): (r["changes"], r["deleted"]) for r in read_version(spark, f"{scratch}/out").collect()}
     assert got == {"2024-06-18": (3, 1), "2021-01-05": (1, 1)}
