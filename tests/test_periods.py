@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.periods import apply_period, day_range, extract_name, period_condition, week_start_day
+from sluice.plans import periods
 
 UTC = timezone.utc
 AS_OF = datetime(2024, 6, 19, 12, 0, tzinfo=UTC)  # a Wednesday
