@@ -49,26 +49,30 @@ def list_landing(
     else:
         location = f"{root}/{pattern.lstrip('/')}"
     files = reader.load(location)
-    if with_empty:
-        files = files.unionByName(_empty_files(files))
+    if with_empty and not with_content:
+        # Jobs that report every file go through the listing several times.
+        files = files.select("path", "modificationTime", "length")
+        found = files.collect()
+        files = spark.createDataFrame(found + _empty_files(files, [r["path"] for r in found]), files.schema)
+    elif with_empty:
+        rows = _empty_files(files, [r["path"] for r in files.select("path").collect()])
+        files = files.unionByName(spark.createDataFrame([(*r, bytearray()) for r in rows], files.schema))
     cols = [relative_path(F.col("path"), root).alias("path"), "modificationTime", "length", F.col("path").alias("uri")]
     if with_content:
         cols.append("content")
     return files.select(*cols)
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Files that Spark found but does not read, as they hold nothing."""
-    spark = files.sparkSession
-    read = {strip_scheme(r["path"]) for r in files.select("path").collect()}
-    found = [unquote(uri) for uri in files.inputFiles()]
-    rows = []
-    for path in found:
-        if strip_scheme(path) not in read:
+def _empty_files(files: DataFrame, read: list[str]) -> list[tuple]:
+    """Path, time and length of files that Spark found but does not read, as they
+    hold nothing."""
+    spark, known, rows = files.sparkSession, {strip_scheme(path) for path in read}, []
+    for path in map(unquote, files.inputFiles()):
+        if strip_scheme(path) not in known:
             status = store_of(spark, path).getFileStatus(hadoop_path(spark, path))
             changed = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
-            rows.append((status.getPath().toString(), changed, status.getLen(), bytearray()))
-    return spark.createDataFrame(rows, files.schema)
+            rows.append((status.getPath().toString(), changed, status.getLen()))
+    return rows
 
 
 def with_folders(files: DataFrame) -> DataFrame:
