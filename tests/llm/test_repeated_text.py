@@ -1,6 +1,5 @@
 """Deduplication, decontamination and neighbours against brute force."""
 
-import hashlib
 import itertools
 import random
 from collections import Counter
