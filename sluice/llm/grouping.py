@@ -142,6 +142,12 @@ def _candidate_pairs(
     return grouped.mapInArrow(pair, "a long, b long, key long, number int, i int, j int")
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """Rows of those buckets (``key``, ``id``) that have several items."""
+    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return buckets.join(shared.select("key"), "key").distinct()
+
+
 def similar_classes(
     buckets: DataFrame,
     texts: DataFrame,
@@ -157,14 +163,13 @@ def similar_classes(
     item, and ``texts`` every item's ``id`` (an integer) and ``text`` (binary).
     ``marks`` has the ``mark`` of every id (binary, of the same length for all)
     and the ``keys`` of its buckets by number, or makes the mark from a text;
-    then all numbers are 0. Rows may be repeated in all but ``marks``. ``score``
+    then all numbers are 0. ``texts`` may have repeated rows. ``score``
     tells how alike several marks are to one; from ``least`` on, two texts may
     be similar. ``make_similar`` runs once per task and returns the function
     that decides it from the texts.
     """
     checkpoint_root(buckets.sparkSession)
-    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = buckets.join(shared.select("key"), "key").distinct().checkpoint()
+    members = buckets.checkpoint()
     ids = members.select("id").distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.grouping import similar_classes
+from sluice.llm.grouping import shared_buckets, similar_classes
 from sluice.llm.texts import documents, per_text, words_of
 from sluice.session import checkpoint_root
 
@@ -163,7 +163,7 @@ def near_duplicate_classes(
     # The share of equal places estimates the similarity, with a deviation of less than 0.04:
     # the bound misses one pair in ten million at 0.8, so with the bands 0.005% are missed.
     classes = similar_classes(
-        buckets,
+        shared_buckets(buckets),
         texts,
         firsts.select("id", "mark", F.col("bands").alias("keys")),
         lambda marks, one: (marks == one).mean(axis=1),

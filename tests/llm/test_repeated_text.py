@@ -10,7 +10,7 @@ from sluice.llm import chunks, grouping, near_duplicates, suffixes
 from sluice.llm.chunks import cut, repeated_passages
 from sluice.llm.decontamination import contained_items
 from sluice.llm.grouping import components
-from sluice.llm.lines import edits_of, edits_within, index_keys, repeated_lines, without_repeated_lines
+from sluice.llm.lines import edits_of, edits_within, repeated_lines, segment_keys, without_repeated_lines
 from sluice.llm.near_duplicates import near_duplicate_classes, signature
 from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.suffixes import common_prefix, merged, without_repeated_strings
@@ -142,11 +142,12 @@ def test_banded_distance_and_shared_segments():
         b = edited(a, rng.randint(0, 4), rng) if a else []
         for most in range(4):
             assert edits_within(a, b, most) == (distance(a, b) <= most)
-    for _ in range(2000):
-        a = [str(rng.randrange(200)).encode() for _ in range(rng.randint(5, 60))]
+    keys = lambda line: set(segment_keys(near_duplicates.Shingler(1)(line), np.array([len(line)]))[0] >> 12)
+    for _ in range(3000):
+        a = [str(rng.randrange(200)).encode() for _ in range(rng.choice([rng.randint(5, 60), rng.randint(60, 200)]))]
         b = [w if isinstance(w, bytes) else w.encode() for w in edited(a, edits_of(len(a)), rng)]
         if distance(a, b) <= edits_of(min(len(a), len(b))):
-            assert set(index_keys(a)) & set(index_keys(b))
+            assert keys(a) & keys(b)
 
 
 def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
