@@ -5,14 +5,16 @@ bucket would cost the square of its size. Instead, short marks of fixed length
 are compared within the bucket, and each item is paired with the few earlier
 ones most like it. In a group of near copies every item but the first thus has
 a partner before it, so the group hangs together with a few pairs per member.
-Where an item had more candidates than that, those that are still in another
-class follow in further rounds, until none is left: the classes are those of a
+Where an item had more candidates than that, the texts of those that are still
+in another class are brought together, each once, and compared until no two
+classes are left that a similar pair would join: the classes are those of a
 comparison of all candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 from sluice.llm.texts import per_text
 from sluice.session import checkpoint_root
 
-#: Partners of an item in each of its buckets in the first round, and how many
-#: times more there are in every further one.
-PARTNERS, MORE = 4, 8
+#: Partners of an item in each of its buckets to begin with.
+PARTNERS = 4
 #: Members of a bucket that are compared in one task; twice as many for larger buckets.
 CELL = 2_000
+#: Bytes of text that are compared in one task; twice as many where there are more.
+CELL_BYTES = 4_000_000
 #: Ids up to which those that share a bucket are sent to every executor (8 bytes each).
 BROADCAST_IDS = 1_000_000
 
@@ -64,13 +67,17 @@ def components(links: DataFrame) -> DataFrame:
         )
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, make_similar: Callable[[], Callable[[bytes, bytes], bool]]) -> DataFrame:
+#: Makes two functions: what is compared of a text, and whether two such values are similar.
+Comparer = Callable[[], tuple[Callable[[bytes], Any], Callable[[Any, Any], bool]]]
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, comparer: Comparer) -> DataFrame:
     """Those of the pairs (``a``, ``b``) of ids whose texts are similar."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        similar = make_similar()
+        prepare, similar = comparer()
         for batch in batches:
-            same = [similar(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))]
+            same = [similar(prepare(x.as_py()), prepare(y.as_py())) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
 
     a, b = (texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
@@ -142,6 +149,69 @@ def _candidate_pairs(
     return grouped.mapInArrow(pair, "a long, b long, key long, number int, i int, j int")
 
 
+#: What tells the groups of texts apart that are compared together.
+_GROUP = [*_CELL, "first", "second"]
+
+
+def _open(i: int, classes: np.ndarray, marks: np.ndarray, keys: np.ndarray, score: Callable, least: float) -> np.ndarray:
+    """Items before item ``i`` that may be similar to it, are in another class
+    and share no earlier bucket with it; the most alike first."""
+    near = np.flatnonzero(classes[:i] != classes[i])
+    if len(near):
+        near = near[~(keys[near] == keys[i]).any(axis=1)]
+    if not len(near):
+        return near
+    scores = score(marks[near], marks[i])
+    return near[np.argsort(-scores, kind="stable")[: np.count_nonzero(scores >= least)]]
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, classes, marks and keys of a group's items."""
+    ids, classes = (table.column(c).to_numpy() for c in ("id", "class"))
+    marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(len(ids), -1)
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1) if table["number"][0].as_py() else np.zeros((len(ids), 0))
+    return ids, classes, marks, keys
+
+
+def _remaining_links(cells: DataFrame, marks: DataFrame, texts: DataFrame, score: Callable, least: float, comparer: Comparer) -> DataFrame:
+    """Links (``a``, ``b``) that join the classes of similar items within cells.
+
+    Only items with a candidate in another class have their text sent, once
+    for each cell. Cells with much text are dealt out like large buckets.
+    """
+    marked = lambda rows: rows.join(marks, "id").withColumn("keys", F.expr("slice(keys, 1, number)"))
+
+    def with_candidates(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        ids, classes, marks, keys = _columns(cell)
+        chosen = np.zeros(len(ids), bool)
+        for i in range(1, len(ids)):
+            if len(near := _open(i, classes, marks, keys, score, least)):
+                chosen[i] = True
+                chosen[near] = True
+        return cell.select([*_CELL, "id", "class"]).filter(pa.array(chosen))
+
+    def links(group: pa.Table) -> pa.Table:
+        prepare, similar = comparer()
+        group = group.sort_by("id")
+        ids, classes, marks, keys = _columns(group)
+        classes, values, found = classes.copy(), [prepare(t.as_py()) for t in group.column("text")], []
+        for i in range(1, len(ids)):
+            for j in _open(i, classes, marks, keys, score, least):
+                if classes[i] != classes[j] and similar(values[j], values[i]):
+                    found.append((ids[j], ids[i]))
+                    classes[classes == classes[i]] = classes[j]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    members = marked(cells).groupBy(_CELL).applyInArrow(with_candidates, "key long, number int, i int, j int, id long, class long").checkpoint()
+    sizes = members.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
+    parts = sizes.groupBy(_CELL).agg(F.ceil((F.sum("bytes") + 1) / CELL_BYTES).cast("int").alias("parts"))
+    dealt = members.join(parts, _CELL).withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    groups = dealt.select(*_CELL, F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "id", "class")
+    return marked(groups).join(texts, "id").groupBy(_GROUP).applyInArrow(links, "a long, b long")
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """Rows of those buckets (``key``, ``id``) that have several items."""
     shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
@@ -154,7 +224,7 @@ def similar_classes(
     marks: DataFrame | Callable[[bytes], bytes],
     score: Callable[[np.ndarray, np.ndarray], np.ndarray],
     least: float,
-    make_similar: Callable[[], Callable[[bytes, bytes], bool]],
+    comparer: Comparer,
 ) -> DataFrame:
     """Classes of items that are linked by similar pairs: ``id`` and ``class``
     (its smallest id) of every item that is similar to another one.
@@ -165,8 +235,7 @@ def similar_classes(
     and the ``keys`` of its buckets by number, or makes the mark from a text;
     then all numbers are 0. ``texts`` may have repeated rows. ``score``
     tells how alike several marks are to one; from ``least`` on, two texts may
-    be similar. ``make_similar`` runs once per task and returns the function
-    that decides it from the texts.
+    be similar. ``comparer`` makes the functions that decide it from the texts.
     """
     checkpoint_root(buckets.sparkSession)
     members = buckets.checkpoint()
@@ -177,19 +246,13 @@ def similar_classes(
     if callable(marks):
         marks = per_text(held, "mark binary", lambda make=marks: lambda batch: ((make(t),) for t in batch), "id")
         marks = marks.withColumn("keys", F.expr("cast(array() as array<long>)"))
-    cells, most, classes = _cells(members).withColumn("class", F.col("id")), PARTNERS, None
-    while True:
-        found = _candidate_pairs(cells.join(marks, "id"), score, least, most).checkpoint()
-        links = _similar_pairs(found.where("a is not null").select("a", "b").distinct(), held, make_similar)
-        if classes is not None:
-            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("class").alias("b")))
-        classes = components(links)
-        cut = found.where("a is null").select(_CELL)
-        if cut.isEmpty():
-            return classes
-        cells = cells.drop("class").join(cut, _CELL, "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        open_cells = cells.groupBy(_CELL).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        cells = cells.join(open_cells.select(_CELL), _CELL, "left_semi").checkpoint()
-        if cells.isEmpty():
-            return classes
-        most *= MORE
+    cells = _cells(members)
+    found = _candidate_pairs(cells.withColumn("class", F.col("id")).join(marks, "id"), score, least, PARTNERS).checkpoint()
+    links = _similar_pairs(found.where("a is not null").select("a", "b").distinct(), held, comparer)
+    classes = components(links)
+    cut = found.where("a is null").select(_CELL)
+    if cut.isEmpty():
+        return classes
+    cells = cells.join(cut, _CELL, "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    more = _remaining_links(cells, marks, held, score, least, comparer)
+    return components(classes.select(F.col("id").alias("a"), F.col("class").alias("b")).unionByName(more))

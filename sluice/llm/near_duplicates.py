@@ -14,7 +14,6 @@ import hashlib
 import struct
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -127,14 +126,19 @@ def _signer(size: int):
 
 def _comparer(size: int, similarity: float):
     shingles = Shingler(size)
-    bag = lru_cache(maxsize=8)(lambda text: Counter(shingles(words_of(text)).tolist()))
 
-    def similar(left: bytes, right: bytes) -> bool:
-        left, right = bag(left), bag(right)
-        common = (left & right).total()
-        return common >= similarity * (left.total() + right.total() - common)
+    def bag(text: bytes) -> tuple[Counter, int]:
+        items = shingles(words_of(text)).tolist()
+        return Counter(items), len(items)
 
-    return similar
+    def similar(left: tuple[Counter, int], right: tuple[Counter, int]) -> bool:
+        (left, size), (right, other) = left, right
+        if min(size, other) < similarity * max(size, other):
+            return False
+        common = sum(min(left[item], right[item]) for item in left.keys() & right.keys())
+        return common >= similarity * (size + other - common)
+
+    return bag, similar
 
 
 def near_duplicate_classes(

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sluice.llm import chunks, grouping, near_duplicates, suffixes
 from sluice.llm.chunks import cut, repeated_passages
@@ -125,13 +126,15 @@ def test_similar_texts_whose_signatures_agree_less_are_found(spark):
     assert {r["class_id"] for r in rows} == {0}
 
 
-def test_classes_do_not_depend_on_the_number_of_candidates(spark):
+@pytest.mark.parametrize("most", [grouping.CELL_BYTES, 20])
+def test_classes_do_not_depend_on_the_number_of_candidates(spark, monkeypatch, most):
     """The last item is like the first only, and many others look more alike."""
+    monkeypatch.setattr(grouping, "CELL_BYTES", most)
     ids = range(40)
     frame = spark.createDataFrame([(i, b"%d" % i) for i in ids], "id long, text binary")
     buckets = frame.select(F.lit(7).cast("long").alias("key"), F.lit(0).alias("number"), "id")
-    similar = lambda a, b: {int(a), int(b)} == {0, 39}
-    rows = grouping.similar_classes(buckets, frame, lambda t: bytes([int(t)]), lambda marks, one: marks[:, 0].astype(int), 0, lambda: similar)
+    similar = lambda a, b: {a, b} == {0, 39}
+    rows = grouping.similar_classes(buckets, frame, lambda t: bytes([int(t)]), lambda marks, one: marks[:, 0].astype(int), 0, lambda: (int, similar))
     assert {r["id"]: r["class"] for r in rows.collect()} == {0: 0, 39: 0}
 
 
