@@ -6,7 +6,7 @@ are compared within the bucket, and each item is paired with the few earlier
 ones most like it. In a group of near copies every item but the first thus has
 a partner before it, so the group hangs together with a few pairs per member.
 Where an item had more candidates than that, the texts of those that are still
-in another class are brought together, each once, and compared until no two
+in another class are brought together and compared until no two
 classes are left that a similar pair would join: the classes are those of a
 comparison of all candidates.
 """
@@ -150,14 +150,14 @@ def _candidate_pairs(
 
 
 #: What tells the groups of texts apart that are compared together.
-_GROUP = [*_CELL, "first", "second"]
+_GROUP = ["group", "first", "second"]
 
 
 def _open(i: int, classes: np.ndarray, marks: np.ndarray, keys: np.ndarray, score: Callable, least: float) -> np.ndarray:
     """Items before item ``i`` that may be similar to it, are in another class
     and share no earlier bucket with it; the most alike first."""
     near = np.flatnonzero(classes[:i] != classes[i])
-    if len(near):
+    if len(near) and keys.shape[1]:
         near = near[~(keys[near] == keys[i]).any(axis=1)]
     if not len(near):
         return near
@@ -165,36 +165,38 @@ def _open(i: int, classes: np.ndarray, marks: np.ndarray, keys: np.ndarray, scor
     return near[np.argsort(-scores, kind="stable")[: np.count_nonzero(scores >= least)]]
 
 
-def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, classes, marks and keys of a group's items."""
+def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, classes and marks of a group's items."""
     ids, classes = (table.column(c).to_numpy() for c in ("id", "class"))
-    marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(len(ids), -1)
-    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1) if table["number"][0].as_py() else np.zeros((len(ids), 0))
-    return ids, classes, marks, keys
+    return ids, classes, np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(len(ids), -1)
 
 
 def _remaining_links(cells: DataFrame, marks: DataFrame, texts: DataFrame, score: Callable, least: float, comparer: Comparer) -> DataFrame:
     """Links (``a``, ``b``) that join the classes of similar items within cells.
 
-    Only items with a candidate in another class have their text sent, once
-    for each cell. Cells with much text are dealt out like large buckets.
+    Only items with a candidate in another class have their text sent. Items
+    that candidates connect, in whatever buckets, form one group, so that a text
+    is sent once and not for each bucket; large groups are dealt out like large buckets.
     """
-    marked = lambda rows: rows.join(marks, "id").withColumn("keys", F.expr("slice(keys, 1, number)"))
 
     def with_candidates(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
-        ids, classes, marks, keys = _columns(cell)
-        chosen = np.zeros(len(ids), bool)
+        ids, classes, marks = _columns(cell)
+        keys = cell.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), cell["number"][0].as_py())
+        group, chosen = np.arange(len(ids)), np.zeros(len(ids), bool)
         for i in range(1, len(ids)):
             if len(near := _open(i, classes, marks, keys, score, least)):
-                chosen[i] = True
-                chosen[near] = True
-        return cell.select([*_CELL, "id", "class"]).filter(pa.array(chosen))
+                chosen[i] = chosen[near] = True
+                joined = np.unique(np.append(group[near], group[i]))
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
+        return pa.table({"id": ids[chosen], "class": classes[chosen], "peer": ids[group[chosen]]})
 
     def links(group: pa.Table) -> pa.Table:
         prepare, similar = comparer()
         group = group.sort_by("id")
-        ids, classes, marks, keys = _columns(group)
+        ids, classes, marks = _columns(group)
+        keys = np.zeros((len(ids), 0))
         classes, values, found = classes.copy(), [prepare(t.as_py()) for t in group.column("text")], []
         for i in range(1, len(ids)):
             for j in _open(i, classes, marks, keys, score, least):
@@ -203,13 +205,16 @@ def _remaining_links(cells: DataFrame, marks: DataFrame, texts: DataFrame, score
                     classes[classes == classes[i]] = classes[j]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    members = marked(cells).groupBy(_CELL).applyInArrow(with_candidates, "key long, number int, i int, j int, id long, class long").checkpoint()
-    sizes = members.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
-    parts = sizes.groupBy(_CELL).agg(F.ceil((F.sum("bytes") + 1) / CELL_BYTES).cast("int").alias("parts"))
-    dealt = members.join(parts, _CELL).withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int"))
+    marked = cells.join(marks, "id").withColumn("keys", F.expr("slice(keys, 1, number)"))
+    open_items = marked.groupBy(_CELL).applyInArrow(with_candidates, "id long, class long, peer long").checkpoint()
+    groups = components(open_items.select(F.col("id").alias("a"), F.col("peer").alias("b"))).withColumnRenamed("class", "group")
+    members = open_items.select("id", "class").distinct().join(groups, "id")
+    sizes = members.join(texts.select("id", F.octet_length("text").alias("bytes")), "id").groupBy("group")
+    parts = sizes.agg(F.ceil(F.greatest((F.sum("bytes") + 1) / CELL_BYTES, F.count("*") / CELL)).cast("int").alias("parts"))
+    dealt = members.join(parts, "group").withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = dealt.select(*_CELL, F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "id", "class")
-    return marked(groups).join(texts, "id").groupBy(_GROUP).applyInArrow(links, "a long, b long")
+    dealt = dealt.select("group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "id", "class")
+    return dealt.join(marks.select("id", "mark"), "id").join(texts, "id").groupBy(_GROUP).applyInArrow(links, "a long, b long")
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:

@@ -70,9 +70,12 @@ def signature(items: np.ndarray, weights: np.ndarray, places: int = BAND * BANDS
         steps = -np.log(_unit(draws)) / width[:, None]
         steps[:, 0] += time
         times = np.cumsum(steps, axis=1)
-        where = _mix(draws + _U(1))
-        counts = _unit(_mix(draws + _U(2))) <= share[:, None]
-        np.minimum.at(least, (where % _U(places)).astype(np.int64)[counts], times[counts])
+        where = ((draws & _U(0xFFF)) % _U(places)).astype(np.int64)  # bits that the steps leave out
+        if (share < 1).any():
+            counts = _unit(_mix(draws + _U(2))) <= share[:, None]
+            np.minimum.at(least, where[counts], times[counts])
+        else:
+            np.minimum.at(least, where.ravel(), times.ravel())
         time, point = times[:, -1], point + count
         going = time < least.max()
         seed, time, width, share = seed[going], time[going], width[going], share[going]
