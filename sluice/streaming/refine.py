@@ -5,7 +5,7 @@ matches only ``<root>/<extract>/YYYY/MM/DD/<file>``; the source's checkpoint
 records which files each micro-batch took, so a restart converts only new
 files, and a file landing late in an old day folder is still picked up.
 
-Each micro-batch reads its files with Spark's CSV reader, sets aside records whose field
+Each micro-batch reads its files in one scan, sets aside records whose field
 count differs from their file's header (with the file path and raw text),
 and writes the good records, typed, to
 ``<refined>/<extract>/year=YYYY/month=MM/day=DD/batch=N/`` with dynamic
@@ -71,22 +71,22 @@ def refine_batch(
     # the glob also matches folders one level deeper, whose files are listed too
     listed = with_folders(relative.where(in_zone(F.col("path")))).collect()
     places = {strip_scheme(r["uri"]): r for r in listed}
-    records = read_records(spark, [r["uri"] for r in listed]).persist()
+    records = read_records(spark, [r["uri"] for r in listed])
     try:
         bad = records.malformed(spark, {file: r["path"] for file, r in places.items()})
         bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        good = {file: n for file, n in records.good_per_file().items() if n}
         headers: dict[str, set] = {}
         counts: Counter[tuple] = Counter()
-        for file, n in good.items():
-            place = places[file]
-            headers.setdefault(place["extract"], set()).add(records.heads[file].header)
-            counts[place["extract"], place["year"], place["month"], place["day_of_month"]] += n
+        for file, head in records.heads.items():
+            if head.good:
+                place = places[file]
+                headers.setdefault(place["extract"], set()).add(head.header)
+                counts[place["extract"], place["year"], place["month"], place["day_of_month"]] += head.good
         file = F.col("file")
-        keep = {"extract": extract_from_path(file), **dict(zip(PARTITION_COLUMNS, folder_parts(file))), "batch": F.lit(str(batch_id))}
+        keep = {**dict(zip(PARTITION_COLUMNS, folder_parts(file))), "batch": F.lit(str(batch_id))}
         for extract, found in headers.items():
             specs = _specs(ordered_union(sorted(found, key=repr)), types.get(object_of_extract(extract), {}))
-            rows = records.columns([name for name, _, _ in specs], keep, found).where(F.col("extract") == extract)
+            rows = records.columns([name for name, _, _ in specs], keep, extract_from_path(file) == extract)
             typed = [cast_text(F.col(f"v{i}"), dtype).alias(out) for i, (_, dtype, out) in enumerate(specs)]
             (
                 rows.select(*PARTITION_COLUMNS, "batch", *typed)

@@ -1,4 +1,4 @@
-"""Landed files on disk, read by Spark's CSV reader, against Python's csv module."""
+"""Landed files on disk against Python's csv module."""
 
 import csv
 import io
@@ -70,6 +70,37 @@ def test_files_that_end_inside_a_field_are_told(spark, scratch):
     assert read_records(spark, []).all() is None
 
 
+def test_large_files_are_read_in_blocks(spark, scratch):
+    # Made-up records, some over many lines and some with a wrong field count.
+    rows = [f'{i}\t"a ""{i}""\n' + f"\tline {i}\n" * (i % 7 * 9) + '"' + "\tmore" * (i % 11 == 0) for i in range(300)]
+    text = "Id\tN\n" + "".join(f"{r}\n{i}x\t\n" for i, r in enumerate(rows))
+    write(scratch, {"large.csv": text, "small.csv": "N\tId\n2\t1\n"})
+    options = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        found = read_records(spark, [f"{scratch}/large.csv", f"{scratch}/small.csv"])
+        assert len(found.blocks) > 20
+        got = Counter(tuple(r) for r in found.columns(["Id", "N"], {}).collect())
+        records = records_of(text)[1:]
+        assert got == Counter((r[0], r[1] or None) for r in records if len(r) == 2) + Counter([("1", "2")])
+        bad = {tuple(r)[1:4] for r in found.malformed(spark, {f"{scratch}/large.csv": "large"}).collect()}
+        assert bad == {(n, len(r), 2) for n, r in enumerate(records, 1) if len(r) != 2}
+        assert not any(h.open_quote for h in found.heads.values())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_files_of_many_headers_are_one_scan(spark, scratch):
+    names = [f"{i}.csv" for i in range(12)]
+    write(scratch, {name: f"Id\tC{i}\n{i}\tx\n" for i, name in enumerate(names)})
+    rows = read_records(spark, [f"{scratch}/{name}" for name in names]).columns(["Id"], {})
+    assert sorted(int(r["v0"]) for r in rows.collect()) == list(range(12))
+    assert "Union" not in rows._jdf.queryExecution().toString()
+
+
 def test_files_of_zero_bytes_are_listed_when_asked_for(spark, scratch):
     write(scratch, {"q/2024/06/19/50%+ [1].csv": "", "q/2024/06/19/a b.csv": "x"})
     found = {r["path"]: (r["length"], bytes(r["content"])) for r in list_landing(spark, scratch, with_empty=True).collect()}
