@@ -23,6 +23,8 @@ from sluice.session import scratch_dir
 
 #: Vector components in a block of rows and in a block of anchors.
 BLOCK, ANCHORS = 1 << 18, 1 << 14
+#: Blocks of anchors that a task meets, about.
+PACKS = 1 << 8
 #: Columns read between two rounds of dropping rows.
 STEP = 8
 
@@ -120,10 +122,11 @@ def _meet(
     base: DataFrame, blocks: int, anchors: DataFrame, per_block: int, width: int, names: tuple[str, ...], find: Callable
 ) -> DataFrame:
     """What ``find(block, id, label, vector, scores)`` returns for every anchor
-    in every block of rows. ``anchors`` has those four columns."""
+    in every block of rows. ``anchors`` has those four columns. They are sent
+    from task to task, not copied for each block or broadcast."""
     n = anchors.count() // per_block + 1
     packed = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(n))).agg(F.collect_list(F.struct("id", "label", "vector", "scores")).alias("anchors"))
-    everywhere = packed.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    packed = packed.select("anchors").coalesce(n // PACKS + 1).hint("shuffle_replicate_nl")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +138,7 @@ def _meet(
                 found = [(anchor[0], *hit) for anchor in each for hit in find(block, *anchor)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*found)) or [()] * len(names)], names=names)
 
-    return base.join(everywhere, "block").select("ids", "labels", "columns", "anchors").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+    return base.repartition(blocks, "block").crossJoin(packed).select("ids", "labels", "columns", "anchors").mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def hard_negatives(

@@ -188,3 +188,9 @@ def test_negatives_match_a_comparison_of_all_rows(spark, monkeypatch, block):
     assert len(found) == len(set(found))
     assert set(found) == plain_negatives(rows, [i for i, _, _ in rows if i % 20 == 0])
     assert hard_negatives(vectors.limit(0), F.lit(True)).collect() == []
+
+
+def test_anchors_are_not_copied_for_every_block(spark):
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), (F.col("id") % 3).alias("label"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    plan = hard_negatives(vectors, F.col("vec_id") % 20 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate explode" not in plan
