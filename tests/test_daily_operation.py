@@ -238,3 +238,17 @@ def test_audit_names_each_difference(spark, scratch):
     spark.createDataFrame([page("/q/A", None, *records)], PAGES).write.parquet(f"{scratch}/result_pages.parquet")
     got = {r["Id"]: r["status"] for r in results.lake_source_audit(spark, scratch).collect()}
     assert got == {"c2": "stale", "c3": "ahead", "c4": "missing", "c5": "gone"}
+
+
+def test_long_runs_are_landed_by_several_tasks(spark, scratch, monkeypatch):
+    # Made-up pages of one run.
+    last = 20
+    pages = [
+        (f"/q/A-{i}" if i else "/q/A", "query_contact", NOON, last, i == last - 1, None if i == last - 1 else f"/q/A-{i + 1}", f'[{{"Id": "{i}", "LastName": "x"}}]')
+        for i in range(last)
+    ]
+    spark.createDataFrame(pages, "locator string, extract string, run_at timestamp, totalSize long, done boolean, nextRecordsUrl string, records string").write.parquet(f"{scratch}/cursor_pages.parquet")
+    monkeypatch.setattr(results, "TASK_BYTES", 100)
+    assert {(r["field"], r["records"], r["filled"]) for r in catchup_fields(spark, scratch)} == {("Id", last, last), ("LastName", last, last)}
+    files = [name for _, _, names in os.walk(f"{scratch}/landing") for name in names if name.startswith("part-")]
+    assert len(files) > 2
