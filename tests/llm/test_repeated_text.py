@@ -11,7 +11,7 @@ from sluice.llm import chunks, grouping, near_duplicates, suffixes
 from sluice.llm.chunks import cut, repeated_passages
 from sluice.llm.decontamination import contained_items
 from sluice.llm.grouping import components
-from sluice.llm.lines import edits_of, edits_within, repeated_lines, segment_keys, without_repeated_lines
+from sluice.llm.lines import edits_of, edits_within, line_buckets, repeated_lines, segment_keys, without_repeated_lines
 from sluice.llm.near_duplicates import near_duplicate_classes, signature
 from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.suffixes import common_prefix, merged, without_repeated_strings
@@ -153,6 +153,13 @@ def test_banded_distance_and_shared_segments():
             assert keys(a) & keys(b)
 
 
+def test_lines_do_not_meet_by_words_at_far_places(spark):
+    shared, one, other = prose(6, 1), [f"a{i}" for i in range(20)], [f"b{i}" for i in range(20)]
+    texts = lambda *lines: spark.createDataFrame([(" ".join(line).encode(),) for line in lines], "text binary")
+    assert line_buckets(texts(shared + one, other + shared)).isEmpty()
+    assert line_buckets(texts(shared + one, shared + one[1:])).select("id").distinct().count() == 2
+
+
 def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
     rng = random.Random(4)
     lines = [prose(rng.choice([1, 4, 7, 12, 25, 40]), seed) for seed in range(30)] + [["---"], ["}"], [""]]
