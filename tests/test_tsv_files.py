@@ -168,3 +168,10 @@ def test_files_and_stored_bytes_give_the_same_rows(spark, data_root, zone, job):
     tables = f"{data_root}/sf0.1"
     rows = lambda df: sorted((tuple(r) for r in df.drop("seconds", "finished_at").collect()), key=repr)
     assert rows(job(spark, tables, landing_root=zone[0])) == rows(job(spark, tables))
+
+
+def test_many_small_files_need_few_tasks(spark, scratch):
+    write(scratch, {f"{i}.csv": f"Id\n{i}\n" for i in range(300)})
+    found = read_records(spark, [f"{scratch}/{i}.csv" for i in range(299)])
+    assert found.chunks.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(int(r["v0"]) for r in found.columns(["Id"], {}).collect()) == list(range(299))  # not those beside them
