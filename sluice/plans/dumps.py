@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.operators.typing import declared_types
 from sluice.plans.refine import read_refined, refine_day
 from sluice.session import scratch_dir
-from sluice.sinks.files import hadoop_path, replace_file, store_of
+from sluice.sinks.files import hadoop_path, join_files, replace_file, store_of
 from sluice.sinks.tsv import write_tsv
 from sluice.sources.landing import day_folder_files, list_landing
 from sluice.sources.tables import read_table
@@ -19,14 +19,25 @@ DUMP = "query_survey_task"
 
 def land_as_one_file(df: DataFrame, root: str, extract: str, day: date) -> str:
     """Land ``df`` as ``<root>/<extract>/YYYY/MM/DD/<extract>.csv`` and return its
-    path. One task writes it, as a file has one writer; it streams its rows, so
-    the file may be larger than memory. An earlier file stays until the new one
-    is complete."""
+    path. An earlier file stays until the new one is complete.
+
+    On a file system that the executors share, several tasks write the rows and put
+    them in their places in the file. Other stores take a file from one writer only,
+    so there one task streams all rows."""
     spark, folder = df.sparkSession, scratch_dir(df.sparkSession, "dump")
-    write_tsv(df.coalesce(1), folder, max_records_per_file=0)
-    (part,) = store_of(spark, folder).globStatus(hadoop_path(spark, f"{folder}/part-*"))
+    store = store_of(spark, folder)
+    found = lambda name: sorted(f.getPath().toUri().getPath() for f in store.globStatus(hadoop_path(spark, f"{folder}/{name}/part-*")))
+    if store.getUri().getScheme() == "file":
+        write_tsv(df.limit(0), f"{folder}/header")
+        write_tsv(df, f"{folder}/rows", max_records_per_file=0, header=False)
+        whole = f"{hadoop_path(spark, folder).toUri().getPath()}/{extract}.csv"
+        join_files(spark, found("header") + found("rows"), whole)
+    else:
+        write_tsv(df.coalesce(1), f"{folder}/rows", max_records_per_file=0)
+        (whole,) = found("rows")
     target = f"{root.rstrip('/')}/{extract}/{day:%Y/%m/%d}/{extract}.csv"
-    replace_file(spark, part.getPath().toString(), target)
+    replace_file(spark, store.makeQualified(hadoop_path(spark, whole)).toString(), target)
+    store.delete(hadoop_path(spark, folder), True)  # the parts, written above
     return target
 
 

@@ -6,12 +6,15 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sluice.operators.records import object_column
-from sluice.plans.dumps import refine_full_dump
+from sluice.plans.dumps import land_as_one_file, refine_full_dump
 from sluice.plans.history import read_days, refined_history_by_time, write_by_time
 from sluice.plans.volumes import distinct_records, save_summaries, weekly_distinct_records
+from sluice.sinks.files import hadoop_path, replace_file, store_of
+from sluice.sinks.tsv import read_tsv, write_tsv
 from sluice.sources.tables import read_table
 
 
@@ -33,6 +36,22 @@ def test_a_dump_is_refined_unchanged(spark, tables, scratch, zone):
     assert [f for f in landed if not f.startswith(".")] == ["query_survey_task.csv"]
 
 
+def test_several_tasks_write_a_dump_of_one_file(spark, scratch):
+    target = f"{scratch}/numbers/2024/06/19/numbers.csv"
+    write_tsv(spark.range(9).coalesce(1), f"{scratch}/earlier")  # has checksums, which do not fit the new file
+    (earlier,) = store_of(spark, scratch).globStatus(hadoop_path(spark, f"{scratch}/earlier/part-*"))
+    replace_file(spark, earlier.getPath().toString(), target)
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    numbers = spark.range(0, 100, 1, 4).select("id", task("id").alias("task"), F.lit('a "b"\n\tc').alias("text"))
+    assert land_as_one_file(numbers, scratch, "numbers", date(2024, 6, 19)) == target
+    rows = read_tsv(spark, target).collect()
+    assert [(r["id"], r["text"]) for r in rows] == [(str(i), 'a "b"\n\tc') for i in range(100)]
+    assert len({r["task"] for r in rows}) == 4
+    land_as_one_file(numbers.where("id < 0"), scratch, "numbers", date(2024, 6, 19))
+    with open(target) as file:
+        assert file.read() == "id\ttask\ttext\n"
+
+
 def test_days_lie_together_in_few_files(spark, tables):
     rows = refined_history_by_time(spark, tables).collect()
     days = Counter(r[0] for r in read_table(spark, tables, "crm_tasks").select(F.to_date("LastModifiedDate")).collect())
