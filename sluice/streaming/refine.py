@@ -17,8 +17,10 @@ adding to it.
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,9 @@ DAY_FOLDER_GLOB = "*/*/*/*/*"
 
 BATCHES = "_batches"
 
+#: Extracts of a batch that are written side by side, as each is a small job.
+PARALLEL_WRITES = 8
+
 # The file listing schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -84,8 +89,9 @@ def refine_batch(
                 counts[place["extract"], place["year"], place["month"], place["day_of_month"]] += head.good
         file = F.col("file")
         keep = {**dict(zip(PARTITION_COLUMNS, folder_parts(file))), "batch": F.lit(str(batch_id))}
-        for extract, found in headers.items():
-            specs = _specs(ordered_union(sorted(found, key=repr)), types.get(object_of_extract(extract), {}))
+
+        def write_extract(extract: str) -> None:
+            specs = _specs(ordered_union(sorted(headers[extract], key=repr)), types.get(object_of_extract(extract), {}))
             rows = records.columns([name for name, _, _ in specs], keep, extract_from_path(file) == extract)
             typed = [cast_text(F.col(f"v{i}"), dtype).alias(out) for i, (_, dtype, out) in enumerate(specs)]
             (
@@ -95,6 +101,11 @@ def refine_batch(
                 .partitionBy(*PARTITION_COLUMNS, "batch")
                 .parquet(f"{refined_root}/{extract}")
             )
+
+        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(write_extract), extract) for extract in headers]
+        for write in writes:
+            write.result()
         written = [(*key, n) for key, n in sorted(counts.items())]
         spark.createDataFrame(written, "extract string, year string, month string, day string, row_count bigint").write.mode(
             "overwrite"

@@ -3,6 +3,7 @@ order independence."""
 
 import json
 import os
+import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sluice.plans.results import snapshot_merge
 from sluice.sources.tables import read_table
 from sluice.sinks.versions import read_version
+from sluice.streaming import refine
 from sluice.streaming.changes import start_changes_stream
 from sluice.streaming.pages import read_streamed_records, start_document_streams
 from sluice.streaming.refine import refined_counts, start_refine_stream
@@ -45,6 +47,19 @@ def _doc(locator, records):
                        "totalSize": len(records), "done": True, "records": records})
 
 
+def test_refine_stream_writes_extracts_side_by_side(spark, scratch, monkeypatch):
+    for name in "ab":
+        _write(f"{scratch}/landing/query_{name}/2024/06/18/1.csv", "Id\tN\n1\t1\n2\t2\n")
+    both, object_of_extract = threading.Barrier(2, timeout=30), refine.object_of_extract
+
+    def met(extract):
+        both.wait()  # fails if the other write does not begin meanwhile
+        return object_of_extract(extract)
+
+    monkeypatch.setattr(refine, "object_of_extract", met)
+    assert _run_refine(spark, scratch) == {("query_a", "18"): 2, ("query_b", "18"): 2}
+
+
 def test_document_stream_quarantines_malformed_documents(spark, scratch):
     rec = {"Id": "0C3000000000000001", "IsDeleted": False, "LastModifiedDate": "2024-06-18T07:22:51.364+0000"}
     _write(f"{scratch}/docs/a/1.json", _doc("/data/query/A", [rec, rec]))
