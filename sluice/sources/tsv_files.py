refine_incremental: read only the files of a batch

Symptom: Each batch also read the files that earlier batches had converted, so its cost grew with all that a day folder holds.
Evidence: Of three batches on 633 landed files, the last read 97,942 lines of text, though its own files have 55,361.
Fix: The stream gives Spark the batch's files instead of their folders. Jobs that convert whole folders still list those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2151 -> 1107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.79 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 981 -> 981 MB; at 6 GB of input CPU 10988 -> 4403 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 60.86 -> 28.96 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 981 -> 981 MB; with hot keys, at 1 GB of input CPU 1417 -> 1132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.77 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 981 -> 981 MB.

@@ -349,16 +349,18 @@ class LandedRecords:
 SMALL, TOGETHER = 128 << 10, 500
 
 
-def read_records(spark: SparkSession, uris: list[str]) -> LandedRecords:
+def read_records(spark: SparkSession, uris: list[str], whole_folders: bool = True) -> LandedRecords:
     """Data records of the files at ``uris``.
 
     Spark lists their folders, as it would start a task for each single file, and
-    reads many small files in one task.
+    reads many small files in one task. Without ``whole_folders`` it is given the
+    files themselves, for jobs that take a few files of folders that hold many
+    more: else it would read those, too.
     """
     if not uris:
         return LandedRecords(None)
-    folders = sorted({u.rsplit("/", 1)[0] for u in uris})
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text([as_pattern(f) for f in folders])
+    places = sorted({u.rsplit("/", 1)[0] for u in uris}) if whole_folders else uris
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text([as_pattern(p) for p in places])
     lines = lines.select(F.col("value").cast("binary"), "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size")
     tasks = max(spark.sparkContext.defaultParallelism, len(uris) // TOGETHER)
     small, large = lines.where(F.col("file_size") < SMALL).coalesce(tasks), lines.where(F.col("file_size") >= SMALL)

@@ -76,7 +76,8 @@ def refine_batch(
     # the glob also matches folders one level deeper, whose files are listed too
     listed = with_folders(relative.where(in_zone(F.col("path")))).collect()
     places = {strip_scheme(r["uri"]): r for r in listed}
-    records = read_records(spark, [r["uri"] for r in listed])
+    # earlier batches have read the other files in these folders
+    records = read_records(spark, [r["uri"] for r in listed], whole_folders=False)
     try:
         bad = records.malformed(spark, {file: r["path"] for file, r in places.items()})
         bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")

@@ -42,6 +42,19 @@ def test_refine_stream_converts_each_file_once(spark, scratch):
     assert [(r["path"], r["record_number"], r["raw_record"]) for r in bad] == [("query_a/2024/06/19/1.csv", 2, "5\t5\t5")]
 
 
+def test_refine_stream_reads_only_new_files(spark, scratch):
+    folder = f"{scratch}/landing/query_a/2024/06/18"
+    _write(f"{folder}/1.csv", "Id\n1\n")
+    assert _run_refine(spark, scratch) == {("query_a", "18"): 1}
+    # made up for the test: a wrong checksum, with which the first file cannot be read again
+    with open(f"{folder}/.1.csv.crc", "wb") as f:
+        f.write(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    for name, text in {"2[b].csv": "Id\n2\n2\n", "3 +50%.csv": "Id\n\n3\n", "é?.csv": "Id\tN\n4\n", "blank.csv": "\n"}.items():
+        _write(f"{folder}/{name}", text)
+    assert _run_refine(spark, scratch) == {("query_a", "18"): 4}
+    assert [r["path"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["query_a/2024/06/18/é?.csv"]
+
+
 def _doc(locator, records):
     return json.dumps({"locator": locator, "extract": "query_contact_YESTERDAY", "run_at": "2024-06-19T06:00:00.000Z",
                        "totalSize": len(records), "done": True, "records": records})
