@@ -8,12 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.clock import instant_lit, local_midnight, utc_date
-from sluice.functions.periods import apply_period, extract_name
+from sluice.functions.periods import Range, apply_period, extract_name, range_condition
 from sluice.operators.chains import chain_status, walk_chains
 from sluice.operators.records import object_column
 from sluice.plans import REPORT_AS_OF
@@ -40,20 +41,26 @@ def replay_daily_runs(
     each object's changes in the date-first layout, refine them from there into
     the partitions of their run days, and report each extract and day.
 
-    An object is refined by one read of all its landed days and one write,
-    which replaces exactly those days when the replay runs again.
+    Each table is read once, and its changes of all days are held while they land.
+    An object is refined by one read of all its landed days and one write, which
+    replaces exactly those days when the replay runs again.
     """
     root = (lake_root or scratch_dir(spark, "replay")).rstrip("/")
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     entries = [(extract_name(obj, "YESTERDAY"), df) for obj, _, df in catalog_frames(spark, tables_dir)]
     path = lambda name, day: landing_path(f"{root}/landing", name, _noon(day), layout="date_first")
-
-    def land(job: tuple[str, DataFrame, date]) -> None:
-        name, df, day = job
-        write_tsv(apply_period(df, "YESTERDAY", _noon(day)), path(name, day))
+    period = Range(first - timedelta(days=1), last)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(land, [(name, df, day) for name, df in entries for day in days]))
+        for name, df in entries:
+            in_period = range_condition(F.col("LastModifiedDate"), df.schema["LastModifiedDate"].dataType, period)
+            changed = landable(df.where(in_period)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                changed.count()  # else days that land side by side would each read the table
+                land = lambda day: write_tsv(apply_period(changed, "YESTERDAY", _noon(day)), path(name, day))
+                list(pool.map(land, days))
+            finally:
+                changed.unpersist()
 
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     reports = []

@@ -214,6 +214,35 @@ def test_replayed_days_equal_the_changes_of_each_day(spark, tables, scratch):
                 assert os.path.exists(f"{scratch}/landing/{r['landing_path']}")
 
 
+def test_replay_reads_each_table_once(spark, scratch, monkeypatch):
+    last, sources = NOON.date(), []
+    moment = lambda back, *time: datetime(last.year, last.month, last.day, *time, tzinfo=timezone.utc) - timedelta(days=back)
+    rows = [
+        ("a", "x\ny", moment(2)), ("a", "x\ny", moment(2)), ("b", None, moment(2, 23, 59, 59, 999000)), (None, "", moment(1)),
+        ("c", "z", moment(0)), ("d", "z", moment(4)), ("e", "z", None),
+    ]
+    for _, table in CATALOG:
+        some = [] if table == "crm_users" else rows
+        spark.createDataFrame(some, "Id string, Note string, LastModifiedDate timestamp").write.parquet(f"{scratch}/{table}.parquet")
+    write = catchup.write_tsv
+    monkeypatch.setattr(catchup, "write_tsv", lambda df, path: (sources.append(df.inputFiles()), write(df, path)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        report = catchup.replay_daily_runs(spark, scratch, last - timedelta(days=2), last, f"{scratch}/lake").select(
+            "extract", "day", "row_count", F.unix_micros("first_modified"), F.unix_micros("last_modified")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(sources) == 3 * len(CATALOG) and not any(sources)  # the days come from rows that are held
+    micros = lambda t: round(t.timestamp() * 1000) * 1000
+    want = {2: (0, None, None), 1: (3, micros(rows[0][2]), micros(rows[2][2])), 0: (1, micros(rows[3][2]), micros(rows[3][2]))}
+    for r in report:
+        assert tuple(r)[2:] == (want[2] if r["extract"] == "query_user_YESTERDAY" else want[(last - r["day"]).days])
+    landed = f"{scratch}/lake/landing/{last:%Y/%m/%d}/query_user_YESTERDAY.csv"
+    assert [r["value"] for r in spark.read.text(landed).collect()] == ["Id\tNote\tLastModifiedDate"]
+
+
 def test_monthly_ranges_equal_the_source(spark, tables, scratch):
     months = catchup.extract_by_key_ranges(spark, tables, scratch).collect()
     assert all(r["selected"] == r["landed"] == r["matching"] for r in months)
