@@ -93,6 +93,25 @@ def test_a_failing_folder_keeps_its_parts(spark, monkeypatch):
     assert contents(list_landing(spark, root, with_empty=True).collect())[0] == contents(source.collect())[0]
 
 
+def test_folders_with_the_same_columns_are_merged_together(spark, monkeypatch):
+    headers = ("Id\tN\tM", "N\tId\tM", "M\tN\tId")
+    files = {
+        f"query_{e}/2024/06/{day}/{i}.csv": f"{headers[(day + i) % 3]}\n{e}{i}\t\t{day}\n{e}{i}\t\t{day}\n"
+        for e in "ab" for day in (17, 18, 19) for i in range(2)
+    }
+    files |= {f"query_c/2024/06/19/{i}.csv": f"Id\tOther\n{i}\t\n\t\n" for i in range(2)}
+    merges, tasks = [], []
+    real, read = compaction._merge, compaction.read_records
+    monkeypatch.setattr(compaction, "_merge", lambda *a: (merges.append(len(a[2])), real(*a)))
+    monkeypatch.setattr(compaction, "read_records", lambda spark, uris: (tasks.append(sorted(re.findall("part-([0-9]+)", " ".join(uris)))), read(spark, uris))[1])
+    source = listing(spark, files)
+    root, report, _ = land_compacted(source)
+    assert sorted(merges) == [1, 6]
+    assert ["00000", "00001", "00002", "00003", "00004", "00005"] in tasks  # each merged file has a task of its own
+    assert {(r["files_after"], r["error"]) for r in report.collect()} == {(1, None)}
+    assert contents(list_landing(spark, root).collect())[0] == contents(source.collect())[0]
+
+
 def test_a_merge_that_loses_records_is_not_used(spark, monkeypatch):
     files = {f"query_a/2024/06/19/{i}.csv": f"Id\tN\n{i}\t1\n" for i in range(4)}
     real = compaction.LandedRecords.columns
