@@ -148,7 +148,7 @@ def refined_counts(spark: SparkSession, refined_root: str) -> DataFrame:
     root = refined_root.rstrip("/")
     extracts = [r["extract"] for r in spark.read.parquet(f"{root}/{BATCHES}").select("extract").distinct().collect()]
     parts = [
-        read_partitioned(spark, f"{root}/{e}")
+        read_partitioned(spark, f"{root}/{e}", with_data=False)
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(e).alias("extract"), *PARTITION_COLUMNS, "row_count")

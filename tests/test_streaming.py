@@ -7,6 +7,7 @@ import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.plans.results import snapshot_merge
 from sluice.sources.tables import read_table
@@ -55,6 +56,15 @@ def test_refine_stream_reads_only_new_files(spark, scratch):
     assert [r["path"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["query_a/2024/06/18/é?.csv"]
 
 
+def test_refined_rows_are_counted_whatever_their_columns(spark, scratch):
+    for day, types in (("17", {"N": T.LongType()}), ("18", {"N": T.BooleanType()}), ("18", {})):
+        _write(f"{scratch}/landing/query_a/2024/06/{day}/{len(types)}.csv", "Id\tN\n1\t1\n1\t1\n\t\n")
+        args = [f"{scratch}/{name}" for name in ("landing", "refined", "ckpt", "quarantine")]
+        start_refine_stream(spark, *args, {"a": types}).awaitTermination()
+    counts = refined_counts(spark, f"{scratch}/refined")
+    assert sorted(map(tuple, counts.collect())) == [("query_a", "2024", "06", "17", 3), ("query_a", "2024", "06", "18", 6)]
+
+
 def _doc(locator, records):
     return json.dumps({"locator": locator, "extract": "query_contact_YESTERDAY", "run_at": "2024-06-19T06:00:00.000Z",
                        "totalSize": len(records), "done": True, "records": records})
