refine_incremental: list landed files by month folder

Symptom: Every start of the stream took a task for each file that had ever landed, just to list it, however few files were new.
Evidence: The watched pattern matched single files, and Spark lists each match by a task of its own. With 633 files in three waves, 2,240 of 5,440 tasks went into this.
Fix: The pattern matches month folders, and Spark lists the files below them. Which files are refined, and the record of those already done, stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2151 -> 1107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.79 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 981 -> 981 MB; at 6 GB of input CPU 10988 -> 4403 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 60.86 -> 28.96 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 981 -> 981 MB; with hot keys, at 1 GB of input CPU 1417 -> 1132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.77 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 981 -> 981 MB.

@@ -1,7 +1,7 @@
 """Refine landed files continuously, each file exactly once.
 
 The landing zone is watched by Spark's file source through a glob that
-matches only ``<root>/<extract>/YYYY/MM/DD/<file>``; the source's checkpoint
+matches the month folders ``<root>/<extract>/YYYY/MM``; the source's checkpoint
 records which files each micro-batch took, so a restart converts only new
 files, and a file landing late in an old day folder is still picked up.
 
@@ -34,8 +34,8 @@ from sluice.sources.landing import relative_path, with_folders
 from sluice.sources.tsv_files import read_records, strip_scheme
 from sluice.streaming import MAX_FILE_AGE
 
-# Landed files sit exactly four folders below the landing root.
-DAY_FOLDER_GLOB = "*/*/*/*/*"
+# Spark lists the files below each match. Matches of single files would take a task for each file, old ones too.
+MONTH_FOLDER_GLOB = "*/[0-9][0-9][0-9][0-9]/[0-9][0-9]"
 
 BATCHES = "_batches"
 
@@ -73,7 +73,7 @@ def refine_batch(
     refined_root, quarantine_root = refined_root.rstrip("/"), quarantine_root.rstrip("/")
     spark = files.sparkSession
     relative = files.select(relative_path(F.col("path"), landing_root).alias("path"), F.col("path").alias("uri"))
-    # the glob also matches folders one level deeper, whose files are listed too
+    # files in deeper folders are listed too
     listed = with_folders(relative.where(in_zone(F.col("path")))).collect()
     places = {strip_scheme(r["uri"]): r for r in listed}
     # earlier batches have read the other files in these folders
@@ -131,8 +131,8 @@ def start_refine_stream(
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge=MAX_FILE_AGE)
-        .load(f"{landing_root}/{DAY_FOLDER_GLOB}")
+        .options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True)
+        .load(f"{landing_root}/{MONTH_FOLDER_GLOB}")
         .where(F.col("length") > 0)
     )
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(

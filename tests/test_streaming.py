@@ -56,6 +56,24 @@ def test_refine_stream_reads_only_new_files(spark, scratch):
     assert [r["path"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["query_a/2024/06/18/é?.csv"]
 
 
+def test_refine_stream_lists_old_files_by_folder(spark, scratch):
+    folder, names = f"{scratch}/landing/query_a/2024/06/18", ("landing", "refined", "ckpt", "quarantine")
+    for n in range(40):
+        _write(f"{folder}/{n}.csv", "Id\n1\n1\n\t\n")
+    _write(f"{folder}/deeper/1.csv", "Id\n1\n")
+    _write(f"{scratch}/landing/query_a/2024/06/1.csv", "Id\n1\n")
+    assert _run_refine(spark, scratch) == {("query_a", "18"): 80}
+    _write(f"{folder}/new.csv", "Id\n1\n")
+    assert _run_refine(spark, scratch) == {("query_a", "18"): 81}
+    _write(f"{folder}/newer.csv", "Id\n1\n")  # a restart looks up the files of the last batch again, here one
+    query = start_refine_stream(spark, *(f"{scratch}/{name}" for name in names))
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker()
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup(str(query.runId)) for s in jobs.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 40
+    assert refined_counts(spark, f"{scratch}/refined").first()["row_count"] == 82
+
+
 def test_refined_rows_are_counted_whatever_their_columns(spark, scratch):
     for day, types in (("17", {"N": T.LongType()}), ("18", {"N": T.BooleanType()}), ("18", {})):
         _write(f"{scratch}/landing/query_a/2024/06/{day}/{len(types)}.csv", "Id\tN\n1\t1\n1\t1\n\t\n")
