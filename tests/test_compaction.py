@@ -73,6 +73,16 @@ def test_report_counts_records_and_ids(spark, tables):
     assert got == {k: (want[k], len(ids[k])) for k in folders}
 
 
+def test_report_is_counted_by_the_read_that_finds_the_records(spark, scratch):
+    files = {f"query_a/2024/06/19/{i}.csv": "Id\tN\nx\t1\nx\t1\nX\t\n\t\n\n" for i in range(2)}
+    files |= {"query_a/2024/06/19/bad.csv": "Id\tN\n1\n", "query_b/2024/06/19/1.csv": "", "query_b/2024/06/19/2.csv": "Id\n"}
+    listing(spark, files).write.parquet(f"{scratch}/landing_parts.parquet")
+    report = landing_compaction(spark, scratch)
+    got = {r["extract"]: tuple(r)[2:] for r in report.collect()}
+    assert got == {"query_a": (3, 1, 2, 8, 2), "query_b": (2, 0, 1, 0, 0)}
+    assert not report.inputFiles()  # else the merged files would be read once more
+
+
 def test_a_failing_folder_keeps_its_parts(spark, monkeypatch):
     files = {f"zone/query_{e}/2024/06/19/{i}.csv": f"Id\tN\n{e}{i}\t\"a\r\nb\"\n\t\n" for e in "abc" for i in range(3)}
     files |= {"zone/query_d/2024/06/19/1.csv": "", "zone/query_d/2024/06/19/2.csv": "Id\tN\n", "zone/query_e/2024/06/19/1.csv": "Id\nx\n"}
